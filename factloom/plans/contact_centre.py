@@ -103,3 +103,130 @@ def agent_daily_flow(spark: SparkSession, raw_dir: str) -> DataFrame:
 def recipe_directory_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Run the packaged recipe folder in file-name order; one report row per fact written."""
     return run_directory(spark, packaged(RECIPES), context(spark, raw_dir))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over views
+# named like the raw tables. Tests compare each job with its statement.
+CALL_ROWS_SQL = """
+select call_id,
+       make_timestamp(call_start_epoch * 1000000) as time_call_start,
+       make_timestamp((call_start_epoch + call_duration) * 1000000) as time_call_end,
+       call_duration as num_duration_seconds,
+       trim(customer_id, ' ') as customer_id,
+       lower(trim(agent_id, ' ')) as agent_id
+from calltable
+"""
+
+CALLS_FACT_SQL = f"""
+with r as ({CALL_ROWS_SQL})
+select call_id, max(time_call_start) as time_call_start, max(time_call_end) as time_call_end,
+       max(num_duration_seconds) as num_duration_seconds, max(customer_id) as customer_id,
+       max(agent_id) as agent_id, (max(num_duration_seconds) // 60)::bigint as num_duration_minutes,
+       1::bigint as run_id
+from r
+where agent_id is not null and customer_id is not null and num_duration_seconds > 10
+  and time_call_start is not null
+group by call_id
+"""
+
+DISPOSITIONS_FACT_SQL = """
+with r as (
+    select make_timestamp(disposition_epoch * 1000000) as t, trim(customer_id, ' ') as customer_id,
+           lower(trim(agent_id, ' ')) as agent_id, lower(trim(disp_code, ' ')) as code
+    from calldispositions),
+c as (
+    select agent_id, code, t, max(customer_id) as customer_id from r
+    where agent_id is not null and customer_id is not null and code in ('k', 'm', 'a')
+    group by agent_id, code, t)
+select agent_id, t as time_disposition_made, max(customer_id) as customer_id,
+       sum(case when code = 'k' then 1 else 0 end)::bigint as flg_k_disp_made,
+       sum(case when code = 'm' then 1 else 0 end)::bigint as flg_m_disp_made,
+       sum(case when code = 'a' then 1 else 0 end)::bigint as flg_a_disp_made,
+       1::bigint as run_id
+from c group by agent_id, t
+"""
+
+OUTCOMES_FACT_SQL = """
+with r as (
+    select outcome_date as date_outcome, trim(customer_id, ' ') as customer_id,
+           case when regexp_matches(trim(outcome_code, ' '), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$')
+                then cast(trim(outcome_code, ' ') as decimal(38,10)) end as amount
+    from outcomes),
+d as (select distinct customer_id, date_outcome, amount from r where customer_id is not null and amount > 0)
+select customer_id, date_outcome, cast(sum(amount) as decimal(38,2)) as sum_outcome_amount, 1::bigint as run_id
+from d group by customer_id, date_outcome
+"""
+
+CRM_FACT_SQL = """
+select trim(customer_id, ' ') as customer_id, data_date as date_data,
+       max(customer_num_attrib) as num_attrib, max(customer_cat_attrib) as cat_attrib, 1::bigint as run_id
+from crm where trim(customer_id, ' ') is not null
+group by 1, 2
+"""
+
+DISPOSITION_CREDIT_SQL = f"""
+with calls as ({CALLS_FACT_SQL}), disp as ({DISPOSITIONS_FACT_SQL}),
+pairs as (
+    select s.agent_id as s_agent, s.time_disposition_made as s_time, t.call_id, t.time_call_end,
+           t.time_call_start,
+           case when s.time_disposition_made between t.time_call_start and t.time_call_end then 1 else 0 end as p1,
+           greatest(epoch(s.time_disposition_made) - epoch(t.time_call_end),
+                    epoch(t.time_call_start) - epoch(s.time_disposition_made)) as p2,
+           s.flg_k_disp_made, s.flg_m_disp_made, s.flg_a_disp_made,
+           count(*) over (partition by s.agent_id, s.time_disposition_made) as n_candidates
+    from calls t join disp s
+      on s.agent_id = t.agent_id and s.customer_id = t.customer_id
+     and cast(s.time_disposition_made as date) = cast(t.time_call_start as date)
+     and s.time_disposition_made >= t.time_call_start - interval 120 second
+     and s.time_disposition_made <= t.time_call_end + interval 120 second)
+select * from pairs
+qualify row_number() over (partition by s_agent, s_time
+                           order by p1 desc, p2 desc, call_id desc, time_call_end desc) = 1
+"""
+
+OUTCOME_CREDIT_SQL = f"""
+with calls as ({CALLS_FACT_SQL}), outc as ({OUTCOMES_FACT_SQL}),
+pairs as (
+    select s.customer_id as s_customer, s.date_outcome, s.sum_outcome_amount, t.call_id, t.time_call_end,
+           t.time_call_start, count(*) over (partition by s.customer_id, s.date_outcome) as n_candidates
+    from calls t join outc s
+      on s.customer_id = t.customer_id and s.date_outcome >= cast(t.time_call_start as date))
+select * from pairs
+qualify row_number() over (partition by s_customer, date_outcome
+                           order by cast(time_call_start as date) desc, time_call_start asc,
+                                    call_id desc, time_call_end desc) = 1
+"""
+
+ENRICHED_CALLS_SQL = f"""
+with calls as ({CALLS_FACT_SQL}),
+dc as (select call_id, max(flg_k_disp_made) as flg_k_disp_made, max(flg_m_disp_made) as flg_m_disp_made,
+              max(flg_a_disp_made) as flg_a_disp_made, min(s_time) as time_first_disposition_made,
+              max(s_time) as time_last_disposition_made
+       from ({DISPOSITION_CREDIT_SQL}) group by call_id),
+oc as (select call_id, cast(sum(sum_outcome_amount) as decimal(38,2)) as sum_outcome_amount
+       from ({OUTCOME_CREDIT_SQL}) group by call_id)
+select c.call_id, c.time_call_start, c.time_call_end, c.num_duration_seconds, c.customer_id, c.agent_id,
+       c.num_duration_minutes,
+       lead(c.time_call_start) over w as time_agent_next_call,
+       lag(c.time_call_start) over w as time_agent_prev_call,
+       dc.flg_k_disp_made, dc.flg_m_disp_made, dc.flg_a_disp_made,
+       dc.time_first_disposition_made, dc.time_last_disposition_made, oc.sum_outcome_amount,
+       1::bigint as run_id
+from calls c left join dc using (call_id) left join oc using (call_id)
+window w as (partition by c.agent_id order by c.time_call_start, c.call_id)
+"""
+
+AGENT_DAILY_SQL = f"""
+select agent_id, cast(time_call_start as date) as date_call,
+       sum(flg_k_disp_made)::bigint as flg_k_disp_made, sum(flg_m_disp_made)::bigint as flg_m_disp_made,
+       sum(flg_a_disp_made)::bigint as flg_a_disp_made, count(*)::bigint as cnt_calls, 1::bigint as run_id
+from ({ENRICHED_CALLS_SQL}) group by 1, 2
+"""
+
+RECIPE_DIRECTORY_REPORT_SQL = f"""
+select 'calls' as fact_id, count(*)::bigint as record_count, 1::bigint as max_run_id from ({CALLS_FACT_SQL})
+union all select 'dispositions', count(*), 1 from ({DISPOSITIONS_FACT_SQL})
+union all select 'outcomes', count(*), 1 from ({OUTCOMES_FACT_SQL})
+union all select 'crm', count(*), 1 from ({CRM_FACT_SQL})
+union all select 'agent_calls', count(*), 1 from ({AGENT_DAILY_SQL})
+"""
