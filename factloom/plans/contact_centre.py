@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factloom.fact import Fact
 from factloom.operators.collect import DEFAULT_END, DEFAULT_START
-from factloom.plans.recipes import RunContext, load_packaged, packaged, run_directory, run_recipe
+from factloom.operators.blend_join import blend_join
+from factloom.operators.blend_window import blend_window
+from factloom.plans.recipes import (
+    RunContext, collect_rows, load_packaged, packaged, run_directory, run_recipe,
+)
 from factloom.session import fresh_folder
 from factloom.sources.raw import RawTables
 from factloom.sources.store import FactStore
@@ -44,6 +48,55 @@ def context(spark: SparkSession, raw_dir: str, store: FactStore | None = None, r
     return RunContext(store or new_store(spark), RawTables(spark, raw_dir, overrides), run_id, start, end)
 
 
+def rows(spark: SparkSession, raw_dir: str, file: str, run_id: int = 1, start: str = DEFAULT_START,
+         end: str = DEFAULT_END, overrides=None) -> Fact:
+    """Rows a packaged collect recipe produces, stamped with ``run_id`` but not stored."""
+    recipe = load_packaged(RECIPES, file)
+    return collect_rows(recipe, RawTables(spark, raw_dir, overrides), run_id, start, end)
+
+
+def calls_rows(spark: SparkSession, raw_dir: str, **kw) -> Fact:
+    return rows(spark, raw_dir, CALLS, **kw)
+
+
+def dispositions_rows(spark: SparkSession, raw_dir: str, **kw) -> Fact:
+    return rows(spark, raw_dir, DISPOSITIONS, **kw)
+
+
+def outcomes_rows(spark: SparkSession, raw_dir: str, **kw) -> Fact:
+    return rows(spark, raw_dir, OUTCOMES, **kw)
+
+
+def crm_rows(spark: SparkSession, raw_dir: str, **kw) -> Fact:
+    return rows(spark, raw_dir, CRM, **kw)
+
+
+def blend_patch(file: str, target: Fact, source: Fact, run_id: int = 1, full: bool = True):
+    """Patch a packaged blend_join recipe computes for ``target`` (not written)."""
+    ing = load_packaged(RECIPES, file)["ingredients"]
+    return blend_join(target, source, ing["conjunctions"], ing.get("match_preferences", ()),
+                      ing.get("matched_expressions", ()), ing.get("from_source_to_target_mapping"),
+                      ing.get("at_target_choose_sources"), ing.get("target_collapse_aggregations", ()),
+                      run_id, full, ing.get("time_bucket"), ing.get("target_shortlist"))
+
+
+def with_patch(target: Fact, patch: DataFrame, cols: list[str]) -> Fact:
+    """The target with the patch's columns; unmatched rows get NULL (a full run onto a fresh fact)."""
+    df = target.df.drop(*[c for c in cols if c in target.df.columns])
+    body = [c for c in df.columns if c != "run_id"]
+    return target.with_df(df.join(patch, list(target.key), "left").select(*body, *cols, "run_id"))
+
+
+def enriched_rows(spark: SparkSession, raw_dir: str) -> Fact:
+    """The enriched calls of a single full run, computed without writing intermediate facts."""
+    calls = calls_rows(spark, raw_dir)
+    neighbours = load_packaged(RECIPES, NEIGHBOURS)["ingredients"]["window_expression_list"]
+    out = blend_window(calls, neighbours)
+    dp, dcols = blend_patch(BLEND_DISPOSITIONS, calls, dispositions_rows(spark, raw_dir))
+    op, ocols = blend_patch(BLEND_OUTCOMES, calls, outcomes_rows(spark, raw_dir))
+    return with_patch(with_patch(out, dp, dcols), op, ocols)
+
+
 def step(ctx: RunContext, file: str) -> Fact:
     """Run one packaged contact-centre recipe."""
     return run_recipe(load_packaged(RECIPES, file), ctx)

@@ -22,7 +22,7 @@ from factloom.operators.blend_window import NEIGHBOUR_FIELDS, TEXT_FIELDS, blend
 from factloom.operators.collect import DEFAULT_END, DEFAULT_START, collect_fact
 from factloom.operators.rollup import chop_rollup
 from factloom.operators.union import collect_union
-from factloom.sources.store import FactStore
+from factloom.sources.store import FactStore, stamp
 
 TOP = {"recipe_type", "target_fact", "source_fact", "ingredients"}
 INGREDIENTS = {
@@ -172,6 +172,23 @@ def run_recipe(recipe: dict, ctx: RunContext) -> Fact:
     return out
 
 
+def collect_rows(recipe: dict, tables: Callable[[str], DataFrame], run_id: int = 1,
+                 start: str = DEFAULT_START, end: str = DEFAULT_END) -> Fact:
+    """The stamped rows a collect_fact recipe would upsert, without writing them."""
+    validate(recipe)
+    if recipe["recipe_type"] != "collect_fact":
+        raise RecipeError("collect_rows takes a collect_fact recipe")
+    ing, target = recipe["ingredients"], recipe["target_fact"]
+    spec = FactSpec.of(target["id"], target["entity_and_dims"], target["date"], target.get("expire"))
+    extract = ing["expression_extract"]
+    fact = collect_fact(
+        tables(extract["source_raw"]), spec, extract["expression_list"],
+        (ing.get("expression_extract_outer") or {}).get("expression_list", ()),
+        ing.get("filter_conjunctions", ()), ing.get("incremental_update_on"), start, end,
+        ing.get("deduplication"), ing.get("coarsening"))
+    return fact.with_df(stamp(fact.df, run_id), fact.unique_on)
+
+
 def fact_id_of(recipe: dict) -> str:
     t = recipe["target_fact"]
     return t if isinstance(t, str) else t["id"]
