@@ -72,13 +72,14 @@ def neighbours(df: DataFrame, partition_by, order_by, value: str, lead_alias: st
 
 def running_totals(df: DataFrame, partition_by, order_by, values: dict[str, tuple[str, Column]],
                    bucket_seconds: int = 3600, frame: str = "rows",
-                   range_key: str | None = None) -> DataFrame:
+                   range_key: str | None = None, include_current: bool = True) -> DataFrame:
     """Running aggregates from the start of each partition up to the current row.
 
     ``values`` maps an output name to ``("sum" | "max" | "min", column)``. With
     ``frame="rows"`` the current row closes the frame (``order_by`` must be a
     total order); with ``frame="range"`` rows equal in the numeric ``range_key``
     (which must be ascending with the buckets) are included, as a RANGE frame does.
+    ``include_current=False`` (rows frame only) stops the frame at the previous row.
     """
     parts = list(split_names(partition_by))
     order = _order_cols(order_by)
@@ -89,7 +90,7 @@ def running_totals(df: DataFrame, partition_by, order_by, values: dict[str, tupl
                 .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     else:
         w_in = (Window.partitionBy(*parts, BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1))
     d = d.withColumns({f"_in_{k}": fns[fn](c).over(w_in) for k, (fn, c) in values.items()})
     summary = d.groupBy(*parts, BUCKET).agg(
         *[fns[fn](c).alias(f"_b_{k}") for k, (fn, c) in values.items()])
