@@ -505,3 +505,42 @@ select customer_id, coalesce(c.n_calls, 0)::bigint as n_calls,
        o.first_d as first_outcome_date, o.last_d as last_outcome_date, l.cat_attrib as latest_tier
 from c full join o using (customer_id) left join l using (customer_id)
 """
+
+
+def dispositions_agent_daily_mixed(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cleaned dispositions coarsened to agent by day: a maximum, a count and 0/1 code flags.
+
+    The dispositions recipe's per-row steps and collapse are kept; its coarsening
+    is replaced by one that mixes a user aggregate, a count and one-hot flags.
+    """
+    import copy
+
+    from factloom.plans.recipes import collect_rows, load_packaged
+    from factloom.sources.raw import RawTables
+    recipe = copy.deepcopy(load_packaged(cc.RECIPES, cc.DISPOSITIONS))
+    recipe["ingredients"]["coarsening"] = {
+        "entity_and_dims": "agent_id",
+        "date_expression": "to_date(time_disposition_made)", "date_alias": "date_disposition",
+        "aggregations": [
+            {"expression": "max(customer_id)", "alias": "customer_id"},
+            {"expression": "count(*)", "alias": "n_dispositions"},
+            {"apply": "unpivot", "cat_column": "cat_disposition", "val_list": ["k", "m", "a"],
+             "alias_prefix": "has_"}]}
+    recipe["target_fact"] = {"id": "dispositions_daily", "entity_and_dims": "agent_id", "date": "date_disposition"}
+    return collect_rows(recipe, RawTables(spark, raw_dir)).df
+
+
+DISPOSITIONS_AGENT_DAILY_MIXED_SQL = """
+with r as (
+    select make_timestamp(disposition_epoch * 1000000) as t, trim(customer_id, ' ') as customer_id,
+           lower(trim(agent_id, ' ')) as agent_id, lower(trim(disp_code, ' ')) as code
+    from calldispositions),
+c as (select agent_id, code, t, max(customer_id) as customer_id from r
+      where agent_id is not null and customer_id is not null and code in ('k', 'm', 'a')
+      group by agent_id, code, t)
+select agent_id, cast(t as date) as date_disposition, max(customer_id) as customer_id, count(*) as n_dispositions,
+       max(case when code = 'k' then 1 else 0 end)::int as has_k,
+       max(case when code = 'm' then 1 else 0 end)::int as has_m,
+       max(case when code = 'a' then 1 else 0 end)::int as has_a, 1::bigint as run_id
+from c group by 1, 2
+"""

@@ -152,10 +152,11 @@ class FactStore:
     def _write_days(self, spec: FactSpec, df: DataFrame) -> None:
         """Swap in the days present in ``df``; other days keep their files.
 
-        Range partitioning on (day, key) keeps each output file to one or two
-        days and splits a large day over several tasks.
+        A rebalance on the day lets adaptive execution pack small days into one
+        task and split a large day over several, so each day gets a few files
+        of a useful size without a sampling pass.
         """
-        (df.repartitionByRange(F.col(PARTITION_COLUMN), *[F.col(k) for k in spec.key])
+        (df.hint("rebalance", PARTITION_COLUMN)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION_COLUMN).parquet(self.path(spec.id)))
         self.save_spec(spec, df.schema)
@@ -169,16 +170,23 @@ class FactStore:
         """Replace whole rows whose key is in ``fact``, insert new keys, keep the rest.
 
         Replaced rows lose columns that blends added earlier (they come back NULL).
-        Fails with :class:`KeyViolation` before writing when the key is NULL or repeated.
+        Fails with :class:`KeyViolation` before writing when the key is NULL or
+        repeated. When the rows were grouped by a subset of the key, repeats are
+        impossible: only the NULL test runs and the rows are not staged first.
         """
         key = fact.key
-        staged, where = self._stage(stamp(fact.df, run_id), fact.id)
+        rows = stamp(fact.df, run_id)
+        where = None
+        if fact.key_is_unique_by_construction:
+            bad = key_problems(rows, key, proven_unique=True) if check_key else []
+            new = rows
+        else:
+            new, where = self._stage(rows, fact.id)
+            bad = key_problems(new, key) if check_key else []
         try:
-            if check_key:
-                bad = key_problems(staged, key, proven_unique=fact.key_is_unique_by_construction)
-                if bad:
-                    raise KeyViolation(fact.id, key, bad)
-            new = staged.withColumn(PARTITION_COLUMN, self._day(fact.date))
+            if bad:
+                raise KeyViolation(fact.id, key, bad)
+            new = new.withColumn(PARTITION_COLUMN, self._day(fact.date))
             if self.exists(fact.id):
                 old = self._read_files(fact.id)
                 touched = new.select(PARTITION_COLUMN).distinct()
@@ -191,7 +199,8 @@ class FactStore:
                 out = self._with_row_ids(new, None) if row_ids else new
             self._write_days(fact.spec, out)
         finally:
-            self._drop_staging(where)
+            if where:
+                self._drop_staging(where)
         return self.read(fact.id)
 
     def _with_row_ids(self, new: DataFrame, old: DataFrame | None) -> DataFrame:
