@@ -158,15 +158,16 @@ def test_repeated_or_null_key_fails_before_writing(spark):
 def test_double_credit_across_runs(spark):
     """Run 2 blends only targets matching its new source, and credits the old source again."""
     store = _store(spark)
-    tspec, sspec = FactSpec.of("t", "id", "at"), FactSpec.of("s", "id", "at")
-    t = spark.createDataFrame([("T1", "a", 10), ("T2", "a", 20)], "id string, k string, at int")
+    tspec, sspec = FactSpec.of("t", "id", "d"), FactSpec.of("s", "id", "d")
+    t = spark.createDataFrame([("T1", "a", 10), ("T2", "a", 20)], "id string, k string, at int").withColumn(
+        "d", F.lit(D))
     store.upsert(Fact(t, tspec, unique_on=("id",)), 1)
     ing = dict(conjunctions=["s.k = t.k", "s.at >= t.at"], match_preferences=["t.at - s.at"],
                matched_expressions=["s.v"], from_source_to_target_mapping="best",
                at_target_choose_sources="collapse", target_collapse_aggregations=[{"expression": "sum(v)",
                                                                                     "alias": "v"}])
     for run, rows in ((1, [("S2", "a", 25, 7)]), (2, [("S1", "a", 15, 5)])):
-        src = spark.createDataFrame(rows, "id string, k string, at int, v int")
+        src = spark.createDataFrame(rows, "id string, k string, at int, v int").withColumn("d", F.lit(D))
         store.upsert(Fact(src, sspec, unique_on=("id",)), run)
         patch, cols = blend_join(store.read("t"), store.read("s"), run_id=run, full=False, **ing)
         store.patch("t", patch, cols, run)
