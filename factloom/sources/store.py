@@ -191,7 +191,7 @@ class FactStore:
                 old = self._read_files(fact.id)
                 touched = new.select(PARTITION_COLUMN).distinct()
                 kept = (old.join(touched, PARTITION_COLUMN, "left_semi")
-                        .join(new.select(*key), list(key), "left_anti"))
+                        .join(new.select(*key), list(key), "left_anti").select(*old.columns))
                 if row_ids:
                     new = self._with_row_ids(new, old)
                 out = kept.unionByName(new, allowMissingColumns=True)
