@@ -6,7 +6,10 @@ window, dedupe, coarsen. Stamping and the upsert are the store's job.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from factloom.fact import Fact, FactSpec, split_names
 from factloom.functions.normalize import normalize_types
@@ -21,6 +24,26 @@ DEFAULT_START = "1900-01-01"
 DEFAULT_END = "2100-01-01"
 
 
+# An extracted time of the form timestamp_seconds(<raw column>).
+_EPOCH_SECONDS = re.compile(r"^\s*timestamp_seconds\(\s*`?([A-Za-z_][A-Za-z0-9_]*)`?\s*\)\s*$", re.I)
+
+
+def raw_window_filter(raw: DataFrame, expression_list, column: str, start, end) -> DataFrame:
+    """Restate the run window on the raw epoch column when the windowed time is derived from one.
+
+    ``timestamp_seconds(c) >= start`` cannot reach the Parquet reader, while
+    ``c >= seconds(start)`` can; both keep exactly the same rows.
+    """
+    for item in expression_list:
+        if isinstance(item, dict) and (item.get("alias") or "").strip() == column:
+            m = _EPOCH_SECONDS.match(item["expression"]) if isinstance(item["expression"], str) else None
+            if m and m.group(1) in raw.columns:
+                lo = F.unix_seconds(F.to_timestamp(F.lit(str(start))))
+                hi = F.unix_seconds(F.to_timestamp(F.lit(str(end))))
+                return raw.where((F.col(m.group(1)) >= lo) & (F.col(m.group(1)) < hi))
+    return raw
+
+
 def collect_fact(raw: DataFrame, spec: FactSpec, expression_list, expression_list_outer=(),
                  filters=(), incremental_update_on: str | None = None,
                  start=DEFAULT_START, end=DEFAULT_END, deduplication: dict | None = None,
@@ -33,6 +56,8 @@ def collect_fact(raw: DataFrame, spec: FactSpec, expression_list, expression_lis
     expire_expression?, expire_alias?, aggregations}``. The date window keeps
     ``start <= incremental_update_on < end`` and runs before the dedupe.
     """
+    if incremental_update_on and (str(start), str(end)) != (DEFAULT_START, DEFAULT_END):
+        raw = raw_window_filter(raw, expression_list, incremental_update_on, start, end)
     df = normalize_types(raw) if normalize else raw
     df = extract_expressions(df, expression_list)
     df = derive_outer(df, expression_list_outer)

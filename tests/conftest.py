@@ -10,7 +10,7 @@ import pytest
 
 from factloom.session import build_session
 
-TABLES = ["calltable", "calldispositions", "outcomes", "crm", "product_ownership"]
+TABLES = ["calltable", "calldispositions", "outcomes", "crm", "product_ownership", "events"]
 
 
 def data_root() -> str:
