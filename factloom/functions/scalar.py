@@ -35,20 +35,18 @@ def epoch_to_timestamp(c: str | Column) -> Column:
 
 
 def parse_amount(c: str | Column, scale: int = 10) -> Column:
-    """Text amount to decimal(38, scale); NULL unless it is a plain decimal number."""
-    t = F.trim(as_col(c))
-    return F.when(t.rlike(PLAIN_DECIMAL), F.expr(f"try_cast(trim({_sql(c)}) as decimal(38,{scale}))"))
-
+    """Text amount to decimal(38, scale); NULL unless it is a plain decimal number.
 
-def _sql(c: str | Column) -> str:
-    if isinstance(c, str):
-        return f"`{c}`"
-    raise TypeError("parse_amount takes a column name")
+    Surrounding U+0020 spaces are ignored; letters, thousands separators,
+    exponents and empty text give NULL.
+    """
+    t = F.trim(as_col(c))
+    return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast(f"decimal(38,{scale})"))
 
 
 def whole_minutes(seconds: str | Column) -> Column:
     """Whole minutes of a second count, rounded down (45 s gives 0)."""
-    return F.expr(f"{_sql(seconds)} div 60") if isinstance(seconds, str) else F.floor(seconds / 60)
+    return F.floor(as_col(seconds) / 60).cast("bigint")
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

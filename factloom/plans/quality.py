@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from factloom.functions.scalar import PLAIN_DECIMAL
+from factloom.functions.scalar import PLAIN_DECIMAL, parse_amount
 from factloom.functions.udfs import register_in_hours
 from factloom.operators.checks import adhoc_extract, check_not_null, check_unique, key_repeats, preview_rows
 from factloom.operators.collect import collect_fact
@@ -50,11 +50,10 @@ def calltable_quality_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def quarantine_reason(outcomes: DataFrame) -> DataFrame:
     """Raw outcomes the outcomes load drops, each with the first reason it fails."""
-    code = F.trim("outcome_code")
-    amount = F.expr("try_cast(trim(outcome_code) as decimal(38,10))")
+    amount = parse_amount("outcome_code")
     reason = (F.when(F.trim("customer_id").isNull(), "no_customer")
               .when(F.col("outcome_code").isNull(), "no_amount")
-              .when(~code.rlike(PLAIN_DECIMAL) | amount.isNull(), "not_a_number")
+              .when(amount.isNull(), "not_a_number")
               .when(amount <= 0, "not_positive"))
     return outcomes.withColumn("reason", reason).where(F.col("reason").isNotNull())
 

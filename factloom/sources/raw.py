@@ -48,3 +48,23 @@ class RawTables:
         if short in self.overrides:
             return self.overrides[short]
         return read_raw(self.spark, self.directory, short)
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+              partition_column: str | None = None, lower_bound: int | None = None,
+              upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Read a raw table from a relational database (for example PostgreSQL) over JDBC.
+
+    With ``partition_column`` and bounds the read is split into
+    ``num_partitions`` range queries run in parallel by the executors; without
+    them the whole table comes through one connection.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column:
+        if lower_bound is None or upper_bound is None or not num_partitions:
+            raise ValueError("a partitioned read needs lower_bound, upper_bound and num_partitions")
+        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(lower_bound))
+                  .option("upperBound", str(upper_bound)).option("numPartitions", str(num_partitions)))
+    return reader.load()
