@@ -18,7 +18,9 @@ from factloom.operators.coarsen import coarsen
 from factloom.operators.dedupe import dedup_preferred
 from factloom.plans import contact_centre as cc
 from factloom.plans.recipes import RunContext, collect_rows, load_packaged, run_recipe
+from factloom.session import fresh_folder
 from factloom.sources.raw import RawTables, read_raw
+from factloom.sources.store import FactStore
 
 TIERS = ["bronze", "silver", "gold", "premium"]
 HOLDINGS = ("holdings", "collect_holdings.json")
@@ -94,7 +96,8 @@ HOLDING_COLUMNS = ["customer_id", "product_id", "date_subscribed", "date_expire"
 
 def product_holdings_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Holdings fact keyed by customer, product, start and end of validity; written to a fresh store."""
-    ctx = RunContext(cc.new_store(spark, "holdings"), RawTables(spark, raw_dir))
+    store = FactStore(spark, fresh_folder(spark, "holdings"), month_partitioned=("holdings",))
+    ctx = RunContext(store, RawTables(spark, raw_dir))
     fact = run_recipe(load_packaged(*HOLDINGS), ctx)
     return fact.df.select(*HOLDING_COLUMNS, "run_id")
 

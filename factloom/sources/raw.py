@@ -37,9 +37,15 @@ def read_raw(spark: SparkSession, directory: str, name: str, schema: str | None
 
 
 class RawTables:
-    """Resolves raw table names used in recipes (``source_raw``) to DataFrames."""
+    """Resolves raw table names used in recipes (``source_raw``) to DataFrames.
 
-    def __init__(self, spark: SparkSession, directory: str, overrides: dict[str, DataFrame] | None = None):
+    Names resolve to ``<directory>/<name>.parquet``; with ``directory=None`` they
+    are catalog tables (``spark.table``), schema prefix included. ``overrides``
+    supplies DataFrames for some names, such as one micro-batch of a stream.
+    """
+
+    def __init__(self, spark: SparkSession, directory: str | None,
+                 overrides: dict[str, DataFrame] | None = None):
         self.spark, self.directory = spark, directory
         self.overrides = dict(overrides or {})
 
@@ -47,6 +53,8 @@ class RawTables:
         short = name.split(".")[-1]
         if short in self.overrides:
             return self.overrides[short]
+        if self.directory is None:
+            return self.spark.table(name)
         return read_raw(self.spark, self.directory, short)
 
 

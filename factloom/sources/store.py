@@ -66,9 +66,12 @@ def evolve_to(existing: StructType, patch: DataFrame, columns: list[str]) -> Dat
 class FactStore:
     """Facts of one namespace, stored under ``root`` (a shared, cluster-visible folder)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, month_partitioned: tuple[str, ...] = ()):
+        """``month_partitioned`` names facts whose files are grouped by month instead of by day,
+        for facts whose dates spread over many years (such as holding start dates)."""
         self.spark = spark
         self.root = root.rstrip("/")
+        self.month_partitioned = set(month_partitioned)
         self._specs: dict[str, FactSpec] = {}
 
     # -- locations and metadata -------------------------------------------------
@@ -92,8 +95,9 @@ class FactStore:
     def save_spec(self, spec: FactSpec, schema: StructType) -> None:
         """Write the fact's key and stored schema next to its files (a few hundred bytes)."""
         schema = StructType([StructField(f.name, f.dataType, True) for f in schema.fields])
+        grain = "month" if spec.id in self.month_partitioned else "day"
         text = json.dumps({"id": spec.id, "entity": list(spec.entity), "date": spec.date,
-                           "expire": spec.expire, "schema": json.loads(schema.json())})
+                           "expire": spec.expire, "grain": grain, "schema": json.loads(schema.json())})
         fs, hpath = self._fs(self._spec_path(spec.id))
         out = fs.create(hpath, True)
         out.write(bytearray(text, "utf-8"))
@@ -112,6 +116,8 @@ class FactStore:
                 stream.close()
             d = json.loads(text)
             spec = FactSpec(d["id"], tuple(d["entity"]), d["date"], d["expire"])
+            if d.get("grain") == "month":
+                self.month_partitioned.add(spec.id)
             self._specs[fact_id] = (spec, StructType.fromJson(d["schema"]))
         return self._specs[fact_id]
 
@@ -161,12 +167,13 @@ class FactStore:
          .partitionBy(PARTITION_COLUMN).parquet(self.path(spec.id)))
         self.save_spec(spec, df.schema)
 
-    @staticmethod
-    def _day(date_col: str) -> Column:
-        return F.to_date(F.col(date_col))
+    def _part(self, spec: FactSpec) -> Column:
+        """Partition value of a row: the day of its date, or the month for month-partitioned facts."""
+        day = F.to_date(F.col(spec.date))
+        return F.trunc(day, "MM") if spec.id in self.month_partitioned else day
 
     def upsert(self, fact: Fact, run_id: int, check_key: bool = True,
-               row_ids: bool = False) -> Fact:
+               row_ids: bool = False, read_back: bool = True) -> Fact | None:
         """Replace whole rows whose key is in ``fact``, insert new keys, keep the rest.
 
         Replaced rows lose columns that blends added earlier (they come back NULL).
@@ -186,7 +193,7 @@ class FactStore:
         try:
             if bad:
                 raise KeyViolation(fact.id, key, bad)
-            new = new.withColumn(PARTITION_COLUMN, self._day(fact.date))
+            new = new.withColumn(PARTITION_COLUMN, self._part(fact.spec))
             if self.exists(fact.id):
                 old = self._read_files(fact.id)
                 touched = new.select(PARTITION_COLUMN).distinct()
@@ -201,7 +208,7 @@ class FactStore:
         finally:
             if where:
                 self._drop_staging(where)
-        return self.read(fact.id)
+        return self.read(fact.id) if read_back else None
 
     def _with_row_ids(self, new: DataFrame, old: DataFrame | None) -> DataFrame:
         """Unique surrogate ids above every stored one (assign_row_id)."""
@@ -212,13 +219,13 @@ class FactStore:
         return new.withColumn(ROW_ID, F.lit(base) + F.monotonically_increasing_id())
 
     def replace(self, fact: Fact, run_id: int) -> Fact:
-        """Rewrite every row of a fact (a window step restamps the whole fact)."""
-        staged, where = self._stage(stamp(fact.df, run_id), fact.id)
-        try:
-            out = staged.withColumn(PARTITION_COLUMN, self._day(fact.date))
-            self._write_days(fact.spec, out)
-        finally:
-            self._drop_staging(where)
+        """Rewrite every row of a fact (a window step restamps the whole fact).
+
+        The new rows may be computed from the stored ones: the rewrite is one job
+        that reads the old files and swaps in the new days only when it commits.
+        """
+        out = stamp(fact.df, run_id).withColumn(PARTITION_COLUMN, self._part(fact.spec))
+        self._write_days(fact.spec, out)
         return self.read(fact.id)
 
     def patch(self, fact_id: str, patch: DataFrame, columns: list[str], run_id: int) -> Fact:
@@ -234,7 +241,7 @@ class FactStore:
         patch = evolve_to(stored.schema, patch.select(*key, *columns), columns)
         staged, where = self._stage(patch.withColumn("_matched", F.lit(True)), f"{fact_id}-patch")
         try:
-            days = staged.select(self._day(spec.date).alias(PARTITION_COLUMN)).distinct()
+            days = staged.select(self._part(spec).alias(PARTITION_COLUMN)).distinct()
             touched = stored.join(days, PARTITION_COLUMN, "left_semi")
             joined = touched.alias("o").join(staged.alias("p"), key, "left")
             matched = F.col("p._matched").isNotNull()
