@@ -296,22 +296,24 @@ def agent_tier_outcomes(spark: SparkSession, raw_dir: str) -> DataFrame:
             .withColumn("credit_rate", F.col("n_credited").cast("double") / F.col("n_calls")))
 
 
-def pairing_outcome_model(spark: SparkSession, raw_dir: str, strength: float = 20.0) -> DataFrame:
-    """Score agent-tier pairings by expected credited amount per call.
-
-    An empirical-Bayes model: a pairing's credit rate is shrunk towards a prior
-    built from the agent's own rate (shrunk to the overall rate) times the tier's
-    lift, with ``strength`` pseudo-calls; the credited amount per credited call
-    is shrunk to the agent's mean the same way. ``pairing_score`` is the expected
-    credited amount of one call of that pairing, and ``lift`` compares it with
-    the agent's average call. Every input is an aggregate: one row overall, one
-    per tier, one per agent and one per pairing.
-    """
+def pairing_outcome_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Score agent-tier pairings by expected credited amount per call (see :func:`fit_pairing_model`)."""
     x = _calls_with_tier_and_amount(spark, raw_dir).select(
-        "agent_id", "tier", F.col("sum_outcome_amount").cast("double").alias("_amt"))
-    cell = x.groupBy("agent_id", "tier").agg(F.count(F.lit(1)).alias("n_calls"),
-                                            F.count("_amt").alias("n_credited"),
-                                            F.coalesce(F.sum("_amt"), F.lit(0.0)).alias("_sum"))
+        "call_id", "agent_id", "tier", F.col("sum_outcome_amount").cast("double").alias("amount"))
+    return fit_pairing_model(x)
+
+
+STRENGTHS = (1.0, 4.0, 16.0, 64.0, 256.0, 1024.0, 4096.0)
+
+
+def _cells(calls: DataFrame) -> DataFrame:
+    return calls.groupBy("agent_id", "tier").agg(F.count(F.lit(1)).alias("n_calls"),
+                                                F.count("amount").alias("n_credited"),
+                                                F.coalesce(F.sum("amount"), F.lit(0.0)).alias("_sum"))
+
+
+def _fit_cells(cell: DataFrame, strength: float) -> DataFrame:
+    """Shrunk rates and amounts per pairing from per-pairing aggregates."""
     g = cell.select(F.sum("n_credited") / F.sum("n_calls")).scalar()
     gm = cell.select(F.sum("_sum") / F.greatest(F.sum("n_credited"), F.lit(1))).scalar()
     m = F.lit(float(strength))
@@ -334,6 +336,40 @@ def pairing_outcome_model(spark: SparkSession, raw_dir: str, strength: float = 2
                     .alias("lift"))
 
 
+def brier_on_cells(model: DataFrame, held_out: DataFrame, fallback: float) -> float:
+    """Mean squared error of ``p_credit`` on held-out pairing aggregates (unseen pairings get ``fallback``)."""
+    j = held_out.alias("v").join(model.select("agent_id", "tier", "p_credit").alias("m"),
+                                 (F.col("v.agent_id") == F.col("m.agent_id"))
+                                 & F.col("v.tier").eqNullSafe(F.col("m.tier")), "left")
+    p = F.coalesce(F.col("m.p_credit"), F.lit(float(fallback)))
+    c, n = F.col("v.n_credited"), F.col("v.n_calls")
+    return j.select(F.sum(c * (1 - p) ** 2 + (n - c) * p ** 2) / F.sum(n)).first()[0]
+
+
+def fit_pairing_model(calls: DataFrame, strengths=STRENGTHS, folds: int = 5) -> DataFrame:
+    """Empirical-Bayes pairing model over calls ``(call_id, agent_id, tier, amount)``.
+
+    A pairing's credit rate is shrunk towards a prior built from the agent's own
+    rate (shrunk to the overall rate) times the tier's lift, with ``strength``
+    pseudo-calls; the credited amount per credited call is shrunk to the agent's
+    mean the same way. The strength is chosen by the squared error on one of
+    ``folds`` hash folds of the calls, fitted on the others. ``pairing_score``
+    is the expected credited amount of one call of that pairing, and ``lift``
+    compares it with the agent's average call. Every step works on per-pairing
+    aggregates, which are checkpointed once.
+    """
+    fold = F.pmod(F.xxhash64("call_id"), F.lit(folds))
+    train = _cells(calls.where(fold != 0)).checkpoint()
+    held = _cells(calls.where(fold == 0)).checkpoint()
+    g = train.select(F.sum("n_credited") / F.sum("n_calls")).first()[0] or 0.0
+    scores = {s: brier_on_cells(_fit_cells(train, s), held, g) for s in strengths}
+    best = min(scores, key=scores.get)
+    every = (train.unionByName(held).groupBy("agent_id", "tier")
+             .agg(F.sum("n_calls").alias("n_calls"), F.sum("n_credited").alias("n_credited"),
+                  F.sum("_sum").alias("_sum")))
+    return _fit_cells(every, best).withColumn("strength", F.lit(best))
+
+
 def customer_lifetime_outcome(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per customer: calls, outcome totals, first and last outcome day, latest known tier."""
     from factloom.plans.crm_analytics import latest_crm_rows
