@@ -211,7 +211,7 @@ def calls_with_month_crm(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _onto_calls(calls, patch, cols)
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Expected-result SQL (DuckDB) for the jobs above.
 DISPOSITION_CALL_ASSIGNMENT_SQL = f"""
 with d as ({cc.DISPOSITIONS_FACT_SQL}), a as ({cc.DISPOSITION_CREDIT_SQL})
 select d.agent_id, d.time_disposition_made, d.customer_id, d.flg_k_disp_made, d.flg_m_disp_made,

@@ -385,7 +385,7 @@ def customer_lifetime_outcome(spark: SparkSession, raw_dir: str) -> DataFrame:
                     "first_outcome_date", "last_outcome_date", "latest_tier")
 
 
-# Reference SQL (DuckDB) for the analyses above.
+# Expected-result SQL (DuckDB) for the analyses above.
 _CALLS = f"({cc.CALLS_FACT_SQL})"
 
 HOURLY_CALL_VOLUME_SQL = f"""

@@ -158,7 +158,7 @@ def recipe_directory_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return run_directory(spark, packaged(RECIPES), context(spark, raw_dir))
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return, over views
+# Expected-result SQL (DuckDB dialect) stating what the jobs above return, over views
 # named like the raw tables. Tests compare each job with its statement.
 CALL_ROWS_SQL = """
 select call_id,

@@ -167,7 +167,7 @@ def monthly_active_holdings(spark: SparkSession, raw_dir: str) -> DataFrame:
     return active_holdings_by_month(holdings_rows(spark, raw_dir).df, lo, hi)
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Expected-result SQL (DuckDB) for the jobs above.
 _CRM = f"({cc.CRM_FACT_SQL})"
 
 CRM_DEDUPE_PREFERRED_SQL = """

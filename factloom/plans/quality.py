@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from factloom.functions.scalar import PLAIN_DECIMAL, parse_amount
+from factloom.functions.scalar import parse_amount
 from factloom.functions.udfs import register_in_hours
 from factloom.operators.checks import adhoc_extract, check_not_null, check_unique, key_repeats, preview_rows
 from factloom.operators.collect import collect_fact
@@ -144,7 +144,7 @@ def calls_row_ids(spark: SparkSession, raw_dir: str) -> DataFrame:
     return fact.df.select(*cc.CALL_COLUMNS, "run_id", "row_id")
 
 
-# Reference SQL (DuckDB) for the checks above.
+# Expected-result SQL (DuckDB) for the checks above.
 CALLTABLE_QUALITY_PROFILE_SQL = " union all ".join(
     f"""select '{c}' as column_name, count(*) as n_rows, count(*) - count({c}) as n_null,
        {"count(*) filter (where trim(" + c + ", ' ') = '')" if s else "null::bigint"} as n_blank,

@@ -1,4 +1,4 @@
-"""Analyses of calls, snapshots and holdings against their reference SQL."""
+"""Analyses of calls, snapshots and holdings against their expected-result SQL."""
 
 import pytest
 

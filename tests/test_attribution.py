@@ -1,4 +1,4 @@
-"""Credit rules and lookups onto calls against their reference SQL."""
+"""Credit rules and lookups onto calls against their expected-result SQL."""
 
 import pytest
 

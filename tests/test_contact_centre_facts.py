@@ -1,4 +1,4 @@
-"""The contact-centre facts and the whole enrichment run against their reference SQL."""
+"""The contact-centre facts and the whole enrichment run against their expected-result SQL."""
 
 from factloom.plans import contact_centre as cc
 from tests.compare import assert_same

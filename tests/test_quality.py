@@ -1,9 +1,11 @@
-"""Landing-quality checks against their reference SQL, plus laws that have no SQL form."""
+"""Landing-quality checks against their expected-result SQL, plus laws that have no SQL form."""
 
 import pytest
 from pyspark.sql import functions as F
 
+from factloom.functions.scalar import PLAIN_DECIMAL
 from factloom.plans import contact_centre as cc
+from factloom.sources.raw import read_raw
 from factloom.plans import quality as q
 from tests.compare import assert_same
 
@@ -28,7 +30,7 @@ def test_against_sql(spark, sf_dir, duck, job, sql):
 def test_preview_rows_come_from_the_table(spark, sf_dir):
     preview = q.preview_calltable(spark, sf_dir)
     assert preview.count() == 100
-    raw = q.read_raw(spark, sf_dir, "calltable")
+    raw = read_raw(spark, sf_dir, "calltable")
     assert preview.exceptAll(raw).count() == 0
 
 
@@ -40,9 +42,9 @@ def test_row_ids_unique_and_rows_unchanged(spark, sf_dir):
 
 
 def test_quarantine_partitions_outcomes(spark, sf_dir):
-    raw = q.read_raw(spark, sf_dir, "outcomes")
+    raw = read_raw(spark, sf_dir, "outcomes")
     bad = q.quarantine_invalid_outcomes(spark, sf_dir)
     kept = raw.where(F.trim("customer_id").isNotNull()
-                     & F.trim("outcome_code").rlike(q.PLAIN_DECIMAL)
+                     & F.trim("outcome_code").rlike(PLAIN_DECIMAL)
                      & (F.expr("try_cast(trim(outcome_code) as decimal(38,10))") > 0))
     assert bad.count() + kept.count() == raw.count()

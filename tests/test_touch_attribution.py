@@ -1,4 +1,4 @@
-"""Last-touch revenue against its reference SQL and the published totals of the slice."""
+"""Last-touch revenue against its expected-result SQL and its known totals at this scale."""
 
 from pyspark.sql import functions as F
 
