@@ -133,6 +133,23 @@ class FactStore:
         schema = self._load_spec(fact_id)[1]
         return self.spark.read.schema(schema).parquet(self.path(fact_id))
 
+    def _read_parts(self, fact_id: str, parts: list) -> DataFrame | None:
+        """Stored rows of the partitions whose values are listed in ``parts``.
+
+        Only those folders are listed and read, so a run touching two days of a
+        fact with years of days neither lists nor scans the rest.
+        """
+        wanted = {f"{PARTITION_COLUMN}={p.isoformat()}" for p in parts if p is not None}
+        fs, root = self._fs(self.path(fact_id))
+        if not wanted or not fs.exists(root):
+            return None
+        present = {st.getPath().getName() for st in fs.listStatus(root)}
+        paths = [f"{self.path(fact_id)}/{name}" for name in sorted(wanted & present)]
+        if not paths:
+            return None
+        schema = self._load_spec(fact_id)[1]
+        return self.spark.read.schema(schema).option("basePath", self.path(fact_id)).parquet(*paths)
+
     def read(self, fact_id: str) -> Fact:
         df = self._read_files(fact_id)
         cols = [c for c in df.columns if c not in (PARTITION_COLUMN, RUN_ID, ROW_ID)]
@@ -164,7 +181,11 @@ class FactStore:
         (df.hint("rebalance", PARTITION_COLUMN)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION_COLUMN).parquet(self.path(spec.id)))
-        self.save_spec(spec, df.schema)
+        schema = df.schema
+        if spec.id in self._specs or self.exists(spec.id):
+            stored = self._load_spec(spec.id)[1]
+            schema = StructType(stored.fields + [f for f in df.schema.fields if f.name not in stored.names])
+        self.save_spec(spec, schema)
 
     def _part(self, spec: FactSpec) -> Column:
         """Partition value of a row: the day of its date, or the month for month-partitioned facts."""
@@ -181,28 +202,32 @@ class FactStore:
         impossible: only the NULL test runs and the rows are not staged first.
         """
         key = fact.key
-        rows = stamp(fact.df, run_id)
+        rows = stamp(fact.df, run_id).withColumn(PARTITION_COLUMN, self._part(fact.spec))
         where = None
         if fact.key_is_unique_by_construction:
-            bad = key_problems(rows, key, proven_unique=True) if check_key else []
             new = rows
         else:
             new, where = self._stage(rows, fact.id)
-            bad = key_problems(new, key) if check_key else []
         try:
-            if bad:
-                raise KeyViolation(fact.id, key, bad)
-            new = new.withColumn(PARTITION_COLUMN, self._part(fact.spec))
-            if self.exists(fact.id):
-                old = self._read_files(fact.id)
-                touched = new.select(PARTITION_COLUMN).distinct()
-                kept = (old.join(touched, PARTITION_COLUMN, "left_semi")
-                        .join(new.select(*key), list(key), "left_anti").select(*old.columns))
-                if row_ids:
-                    new = self._with_row_ids(new, old)
+            # One pass gives the touched partitions and the NULL-key count.
+            any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
+            stats = new.groupBy(PARTITION_COLUMN).agg(F.sum(any_null.cast("int")).alias("_nulls")).collect()
+            parts = [r[0] for r in stats]
+            if check_key:
+                bad = key_problems(new, key, proven_unique=True) if any(r[1] for r in stats) else []
+                if not bad and not fact.key_is_unique_by_construction:
+                    bad = key_problems(new, key)
+                if bad:
+                    raise KeyViolation(fact.id, key, bad)
+            exists = self.exists(fact.id)
+            old = self._read_parts(fact.id, parts) if exists else None
+            if row_ids:
+                new = self._with_row_ids(new, self._read_files(fact.id) if exists else None)
+            if old is not None:
+                kept = old.join(new.select(*key), list(key), "left_anti").select(*old.columns)
                 out = kept.unionByName(new, allowMissingColumns=True)
             else:
-                out = self._with_row_ids(new, None) if row_ids else new
+                out = new
             self._write_days(fact.spec, out)
         finally:
             if where:
@@ -236,12 +261,17 @@ class FactStore:
         """
         spec = self.spec(fact_id)
         key = list(spec.key)
-        stored = self._read_files(fact_id)
-        patch = evolve_to(stored.schema, patch.select(*key, *columns), columns)
+        stored_schema = self._load_spec(fact_id)[1]
+        patch = evolve_to(stored_schema, patch.select(*key, *columns), columns)
         staged, where = self._stage(patch.withColumn("_matched", F.lit(True)), f"{fact_id}-patch")
         try:
-            days = staged.select(self._part(spec).alias(PARTITION_COLUMN)).distinct()
-            touched = stored.join(days, PARTITION_COLUMN, "left_semi")
+            parts = [r[0] for r in staged.select(self._part(spec)).distinct().collect()]
+            touched = self._read_parts(fact_id, parts)
+            if touched is None:
+                self.save_spec(spec, StructType(stored_schema.fields + [
+                    f for f in staged.schema.fields if f.name in columns and f.name not in stored_schema.names]))
+                return self.read(fact_id)
+            stored = touched
             joined = touched.alias("o").join(staged.alias("p"), key, "left")
             matched = F.col("p._matched").isNotNull()
             out_cols = []
