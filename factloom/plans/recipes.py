@@ -54,6 +54,12 @@ NESTED = {
 }
 
 
+EXPRESSION_ITEM = {"expression", "alias", "data_type"}
+FILTER_ITEM = {"filter_expression"}
+AGGREGATION_ITEMS = ({"expression", "alias", "data_type"}, {"apply", "column_list"},
+                     {"apply", "cat_column", "val_list", "alias_prefix"})
+
+
 class RecipeError(ValueError):
     """A recipe with an unknown type, field or mode."""
 
@@ -105,10 +111,45 @@ def validate(recipe: dict, name: str = "recipe") -> None:
         for agg in (ing.get("coarsening") or {}).get("aggregations", []) or []:
             if isinstance(agg, dict) and agg.get("apply") and agg["apply"].lower() not in ("arbitrary", "unpivot"):
                 raise RecipeError(f"{name}: unknown aggregation apply {agg['apply']!r}")
+    _check_items(name, kind, ing)
     if "recipe_type" not in recipe or "ingredients" not in recipe:
         raise RecipeError(f"{name}: recipe_type and ingredients are required")
 
 
+def _items(where: str, items, allowed: set[str]) -> None:
+    for i, item in enumerate(items or ()):
+        if isinstance(item, str):
+            continue
+        _check_fields(f"{where}[{i}]", item, allowed)
+
+
+def _aggregations(where: str, items) -> None:
+    if isinstance(items, str):
+        if items.strip().lower() != "arbitrary":
+            raise RecipeError(f"{where}: unknown aggregations {items!r}")
+        return
+    for i, item in enumerate(items or ()):
+        if not isinstance(item, dict) or not any(set(item) <= allowed for allowed in AGGREGATION_ITEMS):
+            raise RecipeError(f"{where}[{i}]: unknown aggregation fields {sorted(item) if isinstance(item, dict) else item}")
+
+
+def _check_items(name: str, kind: str, ing: dict) -> None:
+    """Field checks for the items of every list ingredient."""
+    for key in ("expression_extract", "expression_extract_outer"):
+        _items(f"{name}.{key}.expression_list", (ing.get(key) or {}).get("expression_list"), EXPRESSION_ITEM)
+    _items(f"{name}.matched_expressions", ing.get("matched_expressions"), {"expression", "alias"})
+    _items(f"{name}.target_collapse_aggregations", ing.get("target_collapse_aggregations"), {"expression", "alias"})
+    _items(f"{name}.having_filter", ing.get("having_filter"), FILTER_ITEM)
+    _items(f"{name}.filter.conjunctions", (ing.get("filter") or {}).get("conjunctions"), FILTER_ITEM)
+    if kind == "collect_fact" and ing.get("coarsening"):
+        _aggregations(f"{name}.coarsening.aggregations", ing["coarsening"].get("aggregations", "arbitrary"))
+    if kind == "chop_rollup":
+        _items(f"{name}.aggregations", ing.get("aggregations"), EXPRESSION_ITEM)
+    for i, branch in enumerate(ing.get("nested_union_all_list") or ()):
+        _check_fields(f"{name}.nested_union_all_list[{i}]", branch, {"source_fact", "expression_list"})
+        _items(f"{name}.nested_union_all_list[{i}].expression_list", branch.get("expression_list"), EXPRESSION_ITEM)
+
+
 @dataclass
 class RunContext:
     """What every recipe of one run shares: the store, raw tables, run id and window."""
