@@ -38,7 +38,7 @@ def _and(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, conditions)
 
 
-def _rank(scores: list[str], keys: list[str]) -> Column:
+def rank_struct(scores: list[str], keys: list[str]) -> Column:
     """Rank struct: each score with NULL beating any value, then the larger key."""
     parts = []
     for p in scores:
@@ -121,7 +121,7 @@ def best_target(pairs: DataFrame, t_keys, s_keys, scores, values) -> DataFrame:
     Carried values and scores become their maximum over all of the source's
     candidates. Partial aggregation runs before the shuffle.
     """
-    win = F.max_by(F.struct(*[F.col(k) for k in t_keys]), _rank(scores, t_keys)).alias("_win")
+    win = F.max_by(F.struct(*[F.col(k) for k in t_keys]), rank_struct(scores, t_keys)).alias("_win")
     agg = pairs.groupBy(*s_keys).agg(*[F.max(v).alias(v) for v in values],
                                      *[F.max(p).alias(p) for p in scores], win)
     return agg.select(*[F.col(f"_win.{k}").alias(k) for k in t_keys], *s_keys, *scores, *values)
@@ -141,7 +141,7 @@ def at_target(mapped: DataFrame, mode: str | None, t_keys, s_keys, scores, value
     elif mode == "best":
         if not scores:
             raise ValueError("at_target_choose_sources 'best' needs match_preferences")
-        top = F.max_by(F.struct(*[F.col(v) for v in values]), _rank(scores, s_keys)).alias("_top")
+        top = F.max_by(F.struct(*[F.col(v) for v in values]), rank_struct(scores, s_keys)).alias("_top")
         out = mapped.groupBy(*t_keys).agg(top).select(*t_keys, *[F.col(f"_top.{v}").alias(v) for v in values])
     elif mode == "one_to_one":
         repeated = mapped.groupBy(*t_keys).count().where("count > 1").limit(3).collect()

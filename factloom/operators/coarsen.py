@@ -60,7 +60,6 @@ def coarsen(df: DataFrame, entity_and_dims, aggregations="arbitrary", date_expre
     ``{apply: "unpivot", cat_column, val_list, alias_prefix}`` items.
     """
     groups: list[Column] = [F.col(c) for c in split_names(entity_and_dims)]
-    names = list(split_names(entity_and_dims))
     for expression, alias in ((date_expression, date_alias), (expire_expression, expire_alias)):
         if expression is None:
             continue
@@ -68,9 +67,7 @@ def coarsen(df: DataFrame, entity_and_dims, aggregations="arbitrary", date_expre
         if alias:
             c = c.alias(alias.strip())
         groups.append(c)
-    grouped_names = df.select(*groups).columns
-    names = grouped_names
-    return df.groupBy(*groups).agg(*_aggregations(df, names, aggregations))
+    return df.groupBy(*groups).agg(*_aggregations(df, df.select(*groups).columns, aggregations))
 
 
 def coarsen_grain(df: DataFrame, entity_and_dims, date_expression=None, date_alias=None,

@@ -18,7 +18,7 @@ from factloom.functions.scalar import as_expr
 from factloom.operators.expressions import named
 
 
-def _filter_texts(items) -> list[str]:
+def filter_texts(items) -> list[str]:
     out = []
     for it in items or ():
         if isinstance(it, dict):
@@ -68,7 +68,7 @@ def chop_rollup(source: Fact | DataFrame, spec: FactSpec, entity, date_expressio
     else:
         keyed = touched_groups(df, cols, names, run_id)
     aggs = [n.column() for n in named(aggregations)]
-    havings = [as_expr(h).alias(f"_having_{i}") for i, h in enumerate(_filter_texts(having_filter))]
+    havings = [as_expr(h).alias(f"_having_{i}") for i, h in enumerate(filter_texts(having_filter))]
     out = keyed.groupBy(*[F.col(f"_g_{n}").alias(n) for n in names]).agg(*aggs, *havings)
     for i in range(len(havings)):
         out = out.where(F.col(f"_having_{i}"))
@@ -76,6 +76,6 @@ def chop_rollup(source: Fact | DataFrame, spec: FactSpec, entity, date_expressio
     derived = [n.column() for n in named(expression_extract)]
     if derived:
         out = out.select("*", *derived)
-    for p in _filter_texts(filter):
+    for p in filter_texts(filter):
         out = out.where(as_expr(p))
     return Fact(out, spec, unique_on=tuple(names))

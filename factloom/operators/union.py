@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from factloom.fact import RUN_ID, Fact, FactSpec, split_names
 from factloom.operators.dedupe import deduplicate
 from factloom.operators.expressions import named
-from factloom.operators.rollup import _filter_texts
+from factloom.operators.rollup import filter_texts
 
 
 def project_branch(df: DataFrame, expression_list) -> DataFrame:
@@ -43,7 +43,7 @@ def collect_union(branches, spec: FactSpec, filter=(), deduplicate_spec: dict |
             df = df.where(F.col(RUN_ID) == F.lit(int(run_id)))
         projected.append(project_branch(df, exprs))
     df = union_all(projected)
-    for p in _filter_texts(filter):
+    for p in filter_texts(filter):
         df = df.where(F.expr(p))
     unique_on = None
     if deduplicate_spec:

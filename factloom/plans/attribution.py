@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factloom.fact import Fact
-from factloom.operators.blend_join import _rank, blend_join, candidate_pairs
+from factloom.operators.blend_join import blend_join, candidate_pairs, rank_struct
 from factloom.plans import contact_centre as cc
 from factloom.plans.recipes import load_packaged
 
@@ -73,7 +73,7 @@ def _assignment(target: Fact, source: Fact, match: dict, extra: dict[str, str])
         target, source, match["conjunctions"], match["match_preferences"],
         [{"expression": e, "alias": a} for a, e in extra.items()],
         time_bucket=match.get("time_bucket"), target_shortlist=match.get("target_shortlist"))
-    won = F.max_by(F.struct(*t_keys, *values), _rank(scores, t_keys)).alias("_win")
+    won = F.max_by(F.struct(*t_keys, *values), rank_struct(scores, t_keys)).alias("_win")
     per_source = pairs.groupBy(*s_keys).agg(won, F.count(F.lit(1)).alias("n_candidates"))
     return per_source.select(*[F.col(k).alias(k[3:]) for k in s_keys],
                              *[F.col(f"_win.{k}").alias(k[3:]) for k in t_keys],

@@ -22,6 +22,7 @@ CASES = [
     (ca.disposition_code_conversion, ca.DISPOSITION_CODE_CONVERSION_SQL),
     (ca.agent_tier_outcomes, ca.AGENT_TIER_OUTCOMES_SQL),
     (ca.customer_lifetime_outcome, ca.CUSTOMER_LIFETIME_OUTCOME_SQL),
+    (ca.dispositions_agent_daily_mixed, ca.DISPOSITIONS_AGENT_DAILY_MIXED_SQL),
     (cr.crm_dedupe_preferred, cr.CRM_DEDUPE_PREFERRED_SQL),
     (cr.latest_crm_per_customer, cr.LATEST_CRM_PER_CUSTOMER_SQL),
     (cr.crm_quarterly_max, cr.CRM_QUARTERLY_MAX_SQL),

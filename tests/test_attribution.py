@@ -3,6 +3,7 @@
 import pytest
 
 from factloom.plans import attribution as at
+from factloom.plans import contact_centre as cc
 from tests.compare import assert_same
 
 CASES = [
@@ -27,6 +28,8 @@ STORED = [
     (at.blend_agent_prev_next_call, at.BLEND_NEIGHBOURS_SQL),
     (at.blend_dispositions_into_calls, at.BLEND_DISPOSITIONS_SQL),
     (at.blend_outcomes_into_calls, at.BLEND_OUTCOMES_SQL),
+    (at.rollup_agent_daily_calls, cc.AGENT_DAILY_SQL),
+    (cc.recipe_directory_report, cc.RECIPE_DIRECTORY_REPORT_SQL),
 ]
 
 
@@ -42,7 +45,6 @@ def test_disposition_credit_law(spark, sf_dir):
     a = at.disposition_call_assignment(spark, sf_dir).where("call_id is not null")
     by_call = a.groupBy("call_id").agg(F.max("flg_k_disp_made").alias("k"),
                                        F.min("time_disposition_made").alias("first"))
-    from factloom.plans import contact_centre as cc
     enriched = cc.enriched_rows(spark, sf_dir).df.where("time_first_disposition_made is not null")
     joined = enriched.join(by_call, "call_id", "full")
     assert joined.where("k is null or flg_k_disp_made is null or k != flg_k_disp_made "
