@@ -94,15 +94,25 @@ def disposition_call_assignment(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def outcome_call_assignment(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Every outcome with the call credited with it and the days from that call to the outcome."""
+    """Every outcome with the call credited with it and the days from that call to the outcome.
+
+    The credit runs on the per-day shortlist of calls, so an outcome meets at
+    most one call per call day. The number of competing calls is the count of
+    the customer's calls up to the winning call day (every call on or before
+    the outcome day), read from a running count over call days.
+    """
     calls, outc = cc.calls_rows(spark, raw_dir), cc.outcomes_rows(spark, raw_dir)
-    match = dict(OUTCOME_MATCH)
-    # Candidate count is over all matching calls, so the shortlist is left out here.
-    match.pop("target_shortlist", None)
-    days = "datediff(s.date_outcome, to_date(t.time_call_start))"
-    a = _assignment(calls, outc, match, {"days_after_call": days})
-    a = a.select("customer_id", "date_outcome", "call_id", "n_candidates",
-                 F.col("days_after_call").cast("int").alias("days_after_call"))
+    extra = {"days_after_call": "datediff(s.date_outcome, to_date(t.time_call_start))",
+             "call_day": "to_date(t.time_call_start)"}
+    a = _assignment(calls, outc, OUTCOME_MATCH, extra).drop("n_candidates")
+    per_day = calls.df.groupBy("customer_id", F.to_date("time_call_start").alias("call_day")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    w = (Window.partitionBy("customer_id").orderBy("call_day")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    upto = per_day.select("customer_id", "call_day", F.sum("_n").over(w).alias("n_candidates"))
+    a = a.join(upto, ["customer_id", "call_day"], "left").select(
+        "customer_id", "date_outcome", "call_id", "n_candidates",
+        F.col("days_after_call").cast("int").alias("days_after_call"))
     return (outc.df.join(a, ["customer_id", "date_outcome"], "left")
             .select(*cc.OUTCOME_COLUMNS, "run_id", "call_id",
                     F.coalesce("n_candidates", F.lit(0)).cast("bigint").alias("n_candidates"),
