@@ -34,8 +34,9 @@ def spread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) -> Dat
     return exact.where(F.col("sites") >= min_sites).select("line").union(spread.where(F.col("sites") > min_sites + margin).select("line"))
 
 
-def remove_boilerplate(docs: DataFrame, *, min_sites: int = 10, min_chars: int = 10, max_share: float = 0.5) -> DataFrame:
-    """The documents without lines that stand on ``min_sites`` or more sites; lines_removed counts them.
+def remove_boilerplate(docs: DataFrame, *, min_sites: int = 10, min_chars: int = 10, max_share: float = 0.5,
+                       count: str | None = "lines_removed") -> DataFrame:
+    """The documents without lines that stand on ``min_sites`` or more sites; column ``count``, if named, counts them.
 
     ``docs`` has doc_id, text and source, the site; NULL is a site too. Lines are compared without
     the spaces around them; those shorter than ``min_chars`` always stay. A text that consists of
@@ -50,11 +51,12 @@ def remove_boilerplate(docs: DataFrame, *, min_sites: int = 10, min_chars: int =
     found = lines.join(boilerplate, "line").groupBy("row").agg(F.collect_set("line").alias("_found"))
     kept = F.filter(_lines(F.col("text")), lambda x: ~F.array_contains("_found", _key(x)))
     chars = lambda parts: F.length(F.array_join(parts, ""))
-    return (docs.withColumn("_row", row).join(found.withColumnRenamed("row", "_row"), "_row", "left")
-            .withColumn("_kept", F.when(F.col("_found").isNotNull(), kept))
-            .withColumn("_kept", F.when(chars(F.col("_kept")) >= (1 - max_share) * chars(_lines(F.col("text"))), F.col("_kept")))
-            .select(*[F.coalesce(F.array_join("_kept", "\n"), "text").alias(c) if c == "text" else F.col(c) for c in docs.columns],
-                    F.coalesce(F.size(_lines(F.col("text"))) - F.size("_kept"), F.lit(0)).alias("lines_removed")))
+    cleaned = (docs.withColumn("_row", row).join(found.withColumnRenamed("row", "_row"), "_row", "left")
+               .withColumn("_kept", F.when(F.col("_found").isNotNull(), kept))
+               .withColumn("_kept", F.when(chars(F.col("_kept")) >= (1 - max_share) * chars(_lines(F.col("text"))), F.col("_kept"))))
+    removed = F.coalesce(F.size(_lines(F.col("text"))) - F.size("_kept"), F.lit(0))
+    return cleaned.select(*[F.coalesce(F.array_join("_kept", "\n"), "text").alias(c) if c == "text" else F.col(c) for c in docs.columns if c != count],
+                          *([removed.alias(count)] if count else []))
 
 
 def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -65,4 +67,4 @@ def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents, with all their columns, without lines that stand on many sites."""
-    return remove_boilerplate(docs).select(*docs.columns)
+    return remove_boilerplate(docs, count=None)

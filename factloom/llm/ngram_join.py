@@ -16,12 +16,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.llm.graphs import connected_components, saved
+from factloom.llm.graphs import saved
+from factloom.llm.groups import band_groups, cut_groups, linked_classes
 from factloom.llm.text_arrays import mix, shingles_of, slices
 
-BLOCK_TEXTS = 600
-BLOCK_GRAMS = 1_000_000
-
 
 def choose_bands(threshold: float, recall: float, max_hashes: int = 128) -> tuple[int, int]:
     """The number of bands, and of hashes in each, that find a pair at the threshold with this chance.
@@ -68,7 +66,7 @@ def _gram_sets(size: int):
             for part in slices(texts):
                 grams, text = shingles_of(texts[part], size)
                 sets = np.split(grams, np.searchsorted(text, np.arange(1, part.stop - part.start)))
-                yield batch.iloc[part].assign(grams=[x.tobytes() for x in sets])
+                yield batch.iloc[part].assign(packed=[x.tobytes() for x in sets])
     return read
 
 
@@ -91,28 +89,12 @@ def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
-def _links(threshold: float):
-    """Compare the sets of each group in a block; give each text its links and the first text it is tied to."""
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, rows in block.drop_duplicates(["group", "copy"]).sort_values(["group", "copy"]).groupby("group", sort=False):
-            sets = [np.frombuffer(x, np.uint64) for x in rows["grams"]]
-            sizes = np.array([len(s) for s in sets], np.float32)
-            shared = _shared_counts(sets)
-            linked = shared >= threshold * (sizes[:, None] + sizes - shared) * (1 - 1e-6)
-            low, high, chunk = (rows[c].to_numpy() for c in ("low", "high", "chunk"))
-            label = np.arange(len(sets))
-            while True:
-                least = np.where(linked, label, len(sets)).min(1)
-                if (least == label).all():
-                    break
-                label = least
-            # Two parts of a group meet in a block of their own; pairs within a part count where it meets itself.
-            counted = linked & ((chunk[:, None] != chunk) | (low == high)[:, None])
-            np.fill_diagonal(counted, False)
-            copies = rows["copy"].to_numpy()
-            found.append(pd.DataFrame({"copy": copies, "links": counted.sum(1), "root": copies[label]}))
-        return pd.concat(found)
+def _similar(threshold: float):
+    """Which two of the sets, given as bytes, have a Jaccard similarity of ``threshold`` or more."""
+    def compare(packed: list[bytes]) -> np.ndarray:
+        sets = [np.frombuffer(x, np.uint64) for x in packed]
+        sizes, shared = np.array([len(s) for s in sets], np.float32), _shared_counts(sets)
+        return shared >= threshold * (sizes[:, None] + sizes - shared) * (1 - 1e-6)
     return compare
 
 
@@ -126,36 +108,18 @@ def ngram_classes(docs: DataFrame, *, size: int = 5, threshold: float = 0.8, rec
     texts without any word, NULL ones included, are copies of each other. ``recall`` is the chance
     that a pair right at the threshold becomes a candidate; any candidate is decided exactly.
     """
-    spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     signed = saved(texts.mapInPandas(_signatures(*choose_bands(threshold, recall), size),
                                      "doc_id long, row long, copy long, grams long, bands array<long>"), "signatures")
-
-    banded = signed.select("copy", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("copy").alias("a"), F.max("copy").alias("z")).where("a <> z")
-    groups = connected_components(banded.join(shared, "band").select("a", F.col("copy").alias("b")))
-
-    # A long group is cut into parts; each two parts, and each part with itself, form a block.
-    one = signed.groupBy("copy").agg(F.min("row").alias("row"), F.max("grams").alias("grams"))
-    members = saved(groups.join(one, groups["node"] == one["copy"]).select("copy", "row", "grams", F.col("component").alias("group")), "members")
-    cuts = members.groupBy("group").agg(F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS), F.ceil(F.sum("grams") / BLOCK_GRAMS)).cast("int").alias("cuts"))
-    wanted = members.drop("grams").join(cuts, "group")
-    chunk, other = F.pmod(F.xxhash64("copy"), F.col("cuts")).cast("int"), F.col("other")
-    sets = (texts.join(wanted, "row").select("text", "copy", "group", "cuts")
-            .mapInPandas(_gram_sets(size), "copy long, group long, cuts int, grams binary")
-            .withColumn("chunk", chunk).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
-            .select("copy", "group", "grams", "chunk", F.least("chunk", other).alias("low"), F.greatest("chunk", other).alias("high"),
-                    F.when(F.col("cuts") == 1, F.pmod(F.xxhash64("group"), F.lit(16 * parts))).otherwise(F.xxhash64("group", F.least("chunk", other), F.greatest("chunk", other))).alias("block")))
-    compared = saved(sets.repartition(parts, "block").groupBy("block").applyInPandas(_links(threshold), "copy long, links long, root long"), "links")
-
-    classes = connected_components(compared.select(F.col("copy").alias("a"), F.col("root").alias("b")))
-    links = compared.groupBy("copy").agg(F.sum("links").alias("links"))
-    firsts = (signed.groupBy("copy").agg(F.min("doc_id").alias("first"))
-              .join(classes.withColumnRenamed("node", "copy"), "copy", "left").join(links, "copy", "left")
+    groups = band_groups(signed.select(F.col("copy").alias("node"), F.explode("bands").alias("band")))
+    one = signed.groupBy("copy").agg(F.min("row").alias("row"), F.max("grams").alias("weight"))
+    members = cut_groups(groups.join(one, groups["node"] == one["copy"]).select("node", "row", "weight", "group"))
+    sets = texts.join(members, "row").select("text", "node", "group", "cuts").mapInPandas(_gram_sets(size), "node long, group long, cuts int, packed binary")
+    named = linked_classes(sets, _similar(threshold)).withColumnRenamed("node", "copy")
+    firsts = (signed.groupBy("copy").agg(F.min("doc_id").alias("first")).join(named, "copy", "left")
               .select("copy", "first", F.coalesce("component", "copy").alias("component"), F.coalesce("links", F.lit(0)).alias("links")))
-    named = firsts.join(firsts.groupBy("component").agg(F.min("first").alias("class_id")), "component")
-    return signed.select("doc_id", "row", "copy").join(named, "copy").select("doc_id", "row", "class_id", "links")
+    classes = firsts.join(firsts.groupBy("component").agg(F.min("first").alias("class_id")), "component")
+    return signed.select("doc_id", "row", "copy").join(classes, "copy").select("doc_id", "row", "class_id", "links")
 
 
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
