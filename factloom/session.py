@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -56,6 +57,20 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def use_local_work_folder(spark: SparkSession) -> None:
+    """Give a session that runs on one machine a work folder, if it has none.
+
+    On a cluster every executor would write to a disk of its own, so there the folder
+    has to be named by the cluster.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None):
+        return
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("no shared work folder: set spark.checkpoint.dir")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared work folder."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
