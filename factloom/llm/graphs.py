@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factloom.session import fresh_folder
 
 
+def bound_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Have Spark hand texts to Python in small batches from now on: a batch of 10,000 long texts fills a worker's memory."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, rows)
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write a table to the shared work folder and read it back, so later steps don't compute it again."""
     path = fresh_folder(df.sparkSession, label)

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.llm.graphs import saved
+from factloom.llm.graphs import bound_batches, saved
 from factloom.llm.groups import band_groups, cut_groups, linked_classes
 from factloom.llm.text_arrays import mix, shingles_of, slices
 
@@ -108,6 +108,7 @@ def ngram_classes(docs: DataFrame, *, size: int = 5, threshold: float = 0.8, rec
     texts without any word, NULL ones included, are copies of each other. ``recall`` is the chance
     that a pair right at the threshold becomes a candidate; any candidate is decided exactly.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     signed = saved(texts.mapInPandas(_signatures(*choose_bands(threshold, recall), size),
                                      "doc_id long, row long, copy long, grams long, bands array<long>"), "signatures")

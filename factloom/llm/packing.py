@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.llm.graphs import saved
+from factloom.llm.graphs import bound_batches, saved
 from factloom.llm.text_arrays import slices
 
 # How the vocabulary's byte-pair encoding splits a text before it merges bytes.
@@ -82,6 +82,7 @@ def pack_documents(docs: DataFrame, *, length: int = 1024, ranks: str | None = N
     in the folder that TOKENIZER_DIR names; every executor reads it. Documents keep the order in
     which the table is read; the driver gets one total for each partition.
     """
+    bound_batches(docs.sparkSession)
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     encoded = saved(docs.select("doc_id", "text").mapInPandas(_tokenise(ranks), "doc_id long, task int, before long, tokens long, ids binary"), "tokens")
     totals = encoded.groupBy("task").agg(F.max(F.col("before") + F.col("tokens")).alias("tokens")).orderBy("task").toPandas()

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.llm.graphs import saved
+from factloom.llm.graphs import bound_batches, saved
 from factloom.llm.text_arrays import mix, slices, words_of
 
 KINDS = ("email", "ip", "card", "phone", "id")
@@ -137,6 +137,7 @@ def find_personal_data(docs: DataFrame, *, min_support: int = 3, min_confidence:
     ``min_support`` different identifiers and, over all texts, at least ``min_confidence`` of what
     follows it must be known. A NULL text is empty.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     found = saved(texts.mapInPandas(_read_entities, "doc_id long, row long, entities array<struct<rank:int,start:int,end:int,value:string,pattern:long>>"), "entities")
     links = (found.select(F.explode("entities").alias("e")).where("e.pattern is not null")
