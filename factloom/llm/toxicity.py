@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factloom.llm.graphs import bound_batches
 from factloom.llm.text_arrays import slices, words_of
 
 FEATURE_BITS = 20
@@ -74,7 +75,7 @@ def swapper(groups: Sequence[Sequence[str]]):
     return lambda text: pattern.sub(lambda m: other[m[0]], text.lower())
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_labels: int = 20_000, max_features: int = 3_000,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_labels: int = 10_000, max_features: int = 3_000,
                  identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS, fairness: float = 1.0,
                  ridge: float = 1e-4) -> ToxicityModel:
     """Fit on the documents that have a label.
@@ -85,6 +86,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_labels: int = 20_000
     ``fairness`` weighs the penalty on score changes under swapped identity terms. Without labels
     of both kinds every text gets the share of toxic labels, or 0.
     """
+    bound_batches(docs.sparkSession)
     picked = (labels.where("doc_id is not null and toxic is not null")
               .groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels))
@@ -119,22 +121,23 @@ def fit_weights(toxic: np.ndarray, features: list[np.ndarray], swapped: list[np.
     share = float(toxic.mean()) if len(toxic) else 0.0
     if not 0 < share < 1:
         return ToxicityModel(weights, 30.0 if share else -30.0)
-    row = np.repeat(np.arange(len(toxic)), [len(f) for f in features])
-    feature = np.concatenate(features)
-    seen, bad = np.bincount(feature, minlength=size), np.bincount(feature, toxic[row], minlength=size)
+    seen, bad = np.zeros(size, np.int64), np.zeros(size, np.int64)
+    for label, found in zip(toxic, features, strict=True):
+        seen[found] += 1
+        bad[found] += int(label)
     chosen = np.argsort(-_surprise(bad, seen, share, len(toxic)), kind="stable")[:max_features]
     chosen = np.sort(chosen[(seen[chosen] > 1)])
     place = np.full(size, -1)
     place[chosen] = np.arange(len(chosen))
 
-    def narrowed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        kept = place[values] >= 0
-        return rows[kept], place[values[kept]]
+    def narrowed(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of text and place among the chosen features."""
+        kept = [place[x][place[x] >= 0] for x in texts]
+        return np.repeat(np.arange(len(kept)), [len(x) for x in kept]), np.concatenate(kept)
 
-    row, column = narrowed(row, feature)
+    row, column = narrowed(features)
     pairs = [i for i, x in enumerate(swapped) if x is not None]
-    before = narrowed(np.repeat(np.arange(len(pairs)), [len(features[i]) for i in pairs]), np.concatenate([features[i] for i in pairs])) if pairs else None
-    after = narrowed(np.repeat(np.arange(len(pairs)), [len(swapped[i]) for i in pairs]), np.concatenate([swapped[i] for i in pairs])) if pairs else None
+    before, after = (narrowed([texts[i] for i in pairs]) if pairs else None for texts in (features, swapped))
 
     n, m = len(toxic), len(chosen)
     w, bias = np.zeros(m), np.log(share / (1 - share))
