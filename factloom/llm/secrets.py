@@ -78,7 +78,7 @@ def find_secrets(docs: DataFrame, *, samples: DataFrame | None = None, min_ratio
     base holds the known forms, each kind found by itself from left to right; added holds runs that
     look random and don't overlap those. Both are sorted by start, then kind. A NULL text is empty.
     ``samples`` (value, secret) trains the models; by default the values of known secrets do,
-    against ordinary words of about ``sample_docs`` documents. ``min_ratio`` is the least logarithm
+    in upper case too, against ordinary words of about ``sample_docs`` documents. ``min_ratio`` is the least logarithm
     of the ratio of likelihoods.
     """
     text = F.coalesce("text", F.lit(""))
@@ -91,7 +91,7 @@ def find_secrets(docs: DataFrame, *, samples: DataFrame | None = None, min_ratio
                               F.when(chosen, F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).alias("words")), "secrets")
     if samples is None:
         secret = F.when(F.col("s.rank") == 0, F.regexp_extract("s.value", ASSIGN, 2)).otherwise(F.col("s.value"))
-        samples = (found.select(F.explode("base").alias("s")).select(secret.alias("value"), F.lit(True).alias("secret"))
+        samples = (found.select(F.explode("base").alias("s")).select(F.explode(F.array(secret, F.upper(secret))).alias("value"), F.lit(True).alias("secret"))
                    .union(found.select(F.explode("words"), F.lit(False))))
     ratios = likelihood_ratios(samples)
     apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))

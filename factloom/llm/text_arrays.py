@@ -99,7 +99,7 @@ def shingles_of(texts: Sequence[str | None], size: int = 5) -> tuple[np.ndarray,
     rolled = np.zeros(len(hashes), np.uint64)
     for k in range(size):
         ahead = np.zeros(len(hashes), np.uint64)
-        ahead[: len(hashes) - k] = hashes[k:]
+        ahead[: max(0, len(hashes) - k)] = hashes[k:]
         rolled = np.where(k < width, rolled * np.uint64(_BASE) + ahead, rolled)
     whole = place + width <= counts[text]
     rolled, text = mix(rolled[whole]), text[whole]
