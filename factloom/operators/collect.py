@@ -19,11 +19,6 @@ from factloom.operators.expressions import (
     derive_outer, extract_expressions, filter_conjunctions, filter_date_window,
 )
 
-# Run window used when a run does not name one: every date a fact can hold.
-DEFAULT_START = "1900-01-01"
-DEFAULT_END = "2100-01-01"
-
-
 # An extracted time of the form timestamp_seconds(<raw column>).
 _EPOCH_SECONDS = re.compile(r"^\s*timestamp_seconds\(\s*`?([A-Za-z_][A-Za-z0-9_]*)`?\s*\)\s*$", re.I)
 
@@ -38,15 +33,18 @@ def raw_window_filter(raw: DataFrame, expression_list, column: str, start, end)
         if isinstance(item, dict) and (item.get("alias") or "").strip() == column:
             m = _EPOCH_SECONDS.match(item["expression"]) if isinstance(item["expression"], str) else None
             if m and m.group(1) in raw.columns:
-                lo = F.unix_seconds(F.to_timestamp(F.lit(str(start))))
-                hi = F.unix_seconds(F.to_timestamp(F.lit(str(end))))
-                return raw.where((F.col(m.group(1)) >= lo) & (F.col(m.group(1)) < hi))
+                seconds = F.col(m.group(1))
+                if start is not None:
+                    raw = raw.where(seconds >= F.unix_seconds(F.to_timestamp(F.lit(str(start)))))
+                if end is not None:
+                    raw = raw.where(seconds < F.unix_seconds(F.to_timestamp(F.lit(str(end)))))
+                return raw
     return raw
 
 
 def collect_fact(raw: DataFrame, spec: FactSpec, expression_list, expression_list_outer=(),
                  filters=(), incremental_update_on: str | None = None,
-                 start=DEFAULT_START, end=DEFAULT_END, deduplication: dict | None = None,
+                 start=None, end=None, deduplication: dict | None = None,
                  coarsening: dict | None = None, normalize: bool = True) -> Fact:
     """Build a fact from a raw table.
 
@@ -54,9 +52,10 @@ def collect_fact(raw: DataFrame, spec: FactSpec, expression_list, expression_lis
     ``"arbitrary"`` (column-wise maximum) or an order list (whole preferred row).
     ``coarsening`` is ``{entity_and_dims, date_expression?, date_alias?,
     expire_expression?, expire_alias?, aggregations}``. The date window keeps
-    ``start <= incremental_update_on < end`` and runs before the dedupe.
+    ``start <= incremental_update_on < end`` and runs before the dedupe; a bound that
+    is None doesn't apply, and rows without a date always drop.
     """
-    if incremental_update_on and (str(start), str(end)) != (DEFAULT_START, DEFAULT_END):
+    if incremental_update_on:
         raw = raw_window_filter(raw, expression_list, incremental_update_on, start, end)
     df = normalize_types(raw) if normalize else raw
     df = extract_expressions(df, expression_list)

@@ -63,7 +63,12 @@ def filter_conjunctions(df: DataFrame, predicates) -> DataFrame:
     return df
 
 
-def filter_date_window(df: DataFrame, column: str | Column, start, end) -> DataFrame:
-    """Keep ``start <= column < end``; NULL values drop."""
+def filter_date_window(df: DataFrame, column: str | Column, start=None, end=None) -> DataFrame:
+    """Keep ``start <= column < end``; a bound that is None doesn't apply, NULL values drop."""
     c = as_expr(column)
-    return df.where((c >= F.to_date(F.lit(str(start)))) & (c < F.to_date(F.lit(str(end)))))
+    df = df.where(c.isNotNull())
+    if start is not None:
+        df = df.where(c >= F.to_date(F.lit(str(start))))
+    if end is not None:
+        df = df.where(c < F.to_date(F.lit(str(end))))
+    return df

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from factloom.fact import Fact
-from factloom.operators.collect import DEFAULT_END, DEFAULT_START
 from factloom.operators.blend_join import blend_join
 from factloom.operators.blend_window import blend_window
 from factloom.plans.recipes import (
@@ -44,12 +43,12 @@ def new_store(spark: SparkSession, label: str = "facts") -> FactStore:
 
 
 def context(spark: SparkSession, raw_dir: str, store: FactStore | None = None, run_id: int = 1,
-            start: str = DEFAULT_START, end: str = DEFAULT_END, overrides=None) -> RunContext:
+            start: str | None = None, end: str | None = None, overrides=None) -> RunContext:
     return RunContext(store or new_store(spark), RawTables(spark, raw_dir, overrides), run_id, start, end)
 
 
-def rows(spark: SparkSession, raw_dir: str, file: str, run_id: int = 1, start: str = DEFAULT_START,
-         end: str = DEFAULT_END, overrides=None) -> Fact:
+def rows(spark: SparkSession, raw_dir: str, file: str, run_id: int = 1, start: str | None = None,
+         end: str | None = None, overrides=None) -> Fact:
     """Rows a packaged collect recipe produces, stamped with ``run_id`` but not stored."""
     recipe = load_packaged(RECIPES, file)
     return collect_rows(recipe, RawTables(spark, raw_dir, overrides), run_id, start, end)

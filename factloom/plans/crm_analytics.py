@@ -155,16 +155,10 @@ def active_holdings_by_month(holdings: DataFrame, first_month, last_month) -> Da
         F.count(F.lit(1)).alias("n_holdings"), F.countDistinct("customer_id").alias("n_customers"))
 
 
-def monthly_active_holdings(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Active holdings per product at the start of each month of the call span.
-
-    The span runs from the month of the first call start to the month of the
-    last one, read from the calls as scalar subqueries.
-    """
-    calls = cc.calls_rows(spark, raw_dir).df
-    lo = calls.select(F.trunc(F.to_date(F.min("time_call_start")), "MM")).scalar()
-    hi = calls.select(F.trunc(F.to_date(F.max("time_call_start")), "MM")).scalar()
-    return active_holdings_by_month(holdings_rows(spark, raw_dir).df, lo, hi)
+def monthly_active_holdings(spark: SparkSession, raw_dir: str, first: str = "2025-01-01",
+                            last: str = "2025-07-01") -> DataFrame:
+    """Active holdings per product at the start of each month from ``first`` to ``last``."""
+    return active_holdings_by_month(holdings_rows(spark, raw_dir).df, F.to_date(F.lit(first)), F.to_date(F.lit(last)))
 
 
 # Expected-result SQL (DuckDB) for the jobs above.

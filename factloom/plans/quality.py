@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from factloom.functions.scalar import parse_amount
 from factloom.functions.udfs import register_in_hours
 from factloom.operators.checks import adhoc_extract, check_not_null, check_unique, key_repeats, preview_rows
-from factloom.operators.collect import collect_fact
+from factloom.operators.expressions import derive_outer
 from factloom.fact import FactSpec
 from factloom.plans import contact_centre as cc
 from factloom.plans.recipes import load_packaged
@@ -124,17 +124,11 @@ def adhoc_extract_calls(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def calls_business_hours_udf(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The calls fact with ``in_hours(time_call_start)``, a registered SQL function, used in its extraction."""
+    """The calls fact with ``in_hours(time_call_start)``, a registered SQL function of each call's start."""
     register_in_hours(spark)
-    recipe = load_packaged(cc.RECIPES, cc.CALLS)
-    ing = recipe["ingredients"]
-    outer = list(ing["expression_extract_outer"]["expression_list"]) + [
-        {"expression": "in_hours(time_call_start)", "alias": "in_business_hours"}]
-    spec = FactSpec.of("calls", "call_id", "time_call_end")
-    fact = collect_fact(read_raw(spark, raw_dir, "calltable"), spec, ing["expression_extract"]["expression_list"],
-                        outer, ing["filter_conjunctions"], ing["incremental_update_on"],
-                        deduplication=ing["deduplication"])
-    return stamp(fact.df, 1).select(*cc.CALL_COLUMNS, "in_business_hours", "run_id")
+    calls = derive_outer(cc.calls_rows(spark, raw_dir).df,
+                         [{"expression": "in_hours(time_call_start)", "alias": "in_business_hours"}])
+    return calls.select(*cc.CALL_COLUMNS, "in_business_hours", "run_id")
 
 
 def calls_row_ids(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from factloom.fact import RUN_ID, Fact, FactSpec
 from factloom.operators.blend_join import AT_TARGET, MAPPINGS, blend_join
 from factloom.operators.blend_window import NEIGHBOUR_FIELDS, TEXT_FIELDS, blend_window
-from factloom.operators.collect import DEFAULT_END, DEFAULT_START, collect_fact
+from factloom.operators.collect import collect_fact
 from factloom.operators.rollup import chop_rollup
 from factloom.operators.union import collect_union
 from factloom.sources.store import FactStore, stamp
@@ -157,8 +157,8 @@ class RunContext:
     store: FactStore
     tables: Callable[[str], DataFrame]
     run_id: int = 1
-    start: str = DEFAULT_START
-    end: str = DEFAULT_END
+    start: str | None = None
+    end: str | None = None
     full: bool = False
     written: list[str] = field(default_factory=list)
 
@@ -214,7 +214,7 @@ def run_recipe(recipe: dict, ctx: RunContext) -> Fact:
 
 
 def collect_rows(recipe: dict, tables: Callable[[str], DataFrame], run_id: int = 1,
-                 start: str = DEFAULT_START, end: str = DEFAULT_END) -> Fact:
+                 start: str | None = None, end: str | None = None) -> Fact:
     """The stamped rows a collect_fact recipe would upsert, without writing them."""
     validate(recipe)
     if recipe["recipe_type"] != "collect_fact":

@@ -164,7 +164,7 @@ class FactStore:
     def _stage(self, df: DataFrame, fact_id: str) -> tuple[DataFrame, str]:
         where = f"{self.root}/_staging/{fact_id}-{uuid.uuid4().hex[:12]}"
         df.write.parquet(where)
-        return self.spark.read.parquet(where), where
+        return self.spark.read.schema(df.schema).parquet(where), where
 
     def _drop_staging(self, where: str) -> None:
         """Remove a staging folder this store created in the same call."""
@@ -181,11 +181,13 @@ class FactStore:
         (df.hint("rebalance", PARTITION_COLUMN)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION_COLUMN).parquet(self.path(spec.id)))
-        schema = df.schema
-        if spec.id in self._specs or self.exists(spec.id):
-            stored = self._load_spec(spec.id)[1]
-            schema = StructType(stored.fields + [f for f in df.schema.fields if f.name not in stored.names])
-        self.save_spec(spec, schema)
+        if not self.exists(spec.id):
+            self.save_spec(spec, df.schema)
+            return
+        stored = self._load_spec(spec.id)[1]
+        added = [f for f in df.schema.fields if f.name not in stored.names]
+        if added:
+            self.save_spec(spec, StructType(stored.fields + added))
 
     def _part(self, spec: FactSpec) -> Column:
         """Partition value of a row: the day of its date, or the month for month-partitioned facts."""
@@ -198,16 +200,18 @@ class FactStore:
 
         Replaced rows lose columns that blends added earlier (they come back NULL).
         Fails with :class:`KeyViolation` before writing when the key is NULL or
-        repeated. When the rows were grouped by a subset of the key, repeats are
-        impossible: only the NULL test runs and the rows are not staged first.
+        repeated; when the rows were grouped by a subset of the key, repeats are
+        impossible and only the NULL test runs. Columns the fact already has keep
+        their stored type, and a value that doesn't fit it fails before writing. A
+        fact that has row ids gives one to every new row. The rows are computed once,
+        into a staging folder.
         """
         key = fact.key
-        rows = stamp(fact.df, run_id).withColumn(PARTITION_COLUMN, self._part(fact.spec))
-        where = None
-        if fact.key_is_unique_by_construction:
-            new = rows
-        else:
-            new, where = self._stage(rows, fact.id)
+        exists = self.exists(fact.id)
+        stored = self._load_spec(fact.id)[1] if exists else StructType([])
+        typed = evolve_to(stored, fact.df, stored.names)
+        rows = stamp(typed, run_id).withColumn(PARTITION_COLUMN, self._part(fact.spec))
+        new, where = self._stage(rows, fact.id)
         try:
             # One pass gives the touched partitions and the NULL-key count.
             any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
@@ -219,9 +223,8 @@ class FactStore:
                     bad = key_problems(new, key)
                 if bad:
                     raise KeyViolation(fact.id, key, bad)
-            exists = self.exists(fact.id)
             old = self._read_parts(fact.id, parts) if exists else None
-            if row_ids:
+            if row_ids or ROW_ID in stored.names:
                 new = self._with_row_ids(new, self._read_files(fact.id) if exists else None)
             if old is not None:
                 kept = old.join(new.select(*key), list(key), "left_anti").select(*old.columns)
@@ -230,8 +233,7 @@ class FactStore:
                 out = new
             self._write_days(fact.spec, out)
         finally:
-            if where:
-                self._drop_staging(where)
+            self._drop_staging(where)
         return self.read(fact.id) if read_back else None
 
     def _with_row_ids(self, new: DataFrame, old: DataFrame | None) -> DataFrame:

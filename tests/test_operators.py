@@ -209,3 +209,27 @@ def test_collect_fact_drops_unlisted_columns_and_normalises(spark):
     row = fact.df.collect()[0]
     assert fact.df.columns == ["id", "b", "f", "s", "d"]
     assert row["b"] == 1 and float(row["f"]) == 2.25 and row["s"] == "y"
+
+
+def test_upsert_keeps_stored_types_and_row_ids(spark):
+    store, spec = _store(spark), FactSpec.of("f", "key", "d")
+    rows = lambda values, kind, day: spark.createDataFrame([(k, dt.date(2024, 1, day), v) for k, v in values], f"key string, d date, v {kind}")
+    store.upsert(Fact(rows([("a", 1), ("b", 2)], "int", 1), spec, unique_on=("key",)), 1, row_ids=True)
+    store.upsert(Fact(rows([("b", 3)], "bigint", 1), spec, unique_on=("key",)), 2)
+    stored = store.upsert(Fact(rows([("c", 4)], "bigint", 2), spec), 3).df
+    assert dict(stored.dtypes)["v"] == "int"
+    got = {r["key"]: r for r in stored.collect()}
+    assert {k: r["v"] for k, r in got.items()} == {"a": 1, "b": 3, "c": 4}
+    assert len({r["row_id"] for r in got.values()} - {None}) == 3
+    with pytest.raises(Exception, match="(?i)overflow"):
+        store.upsert(Fact(rows([("a", 1 << 40)], "bigint", 1), spec, unique_on=("key",)), 4)
+    assert {r["key"]: r["v"] for r in store.read("f").df.collect()} == {"a": 1, "b": 3, "c": 4}
+
+
+def test_collect_without_a_window_keeps_every_dated_row(spark):
+    raw = spark.createDataFrame([(1, 5_680_281_600), (2, -3_000_000_000), (3, None), (4, 1_700_000_000)], "id int, at bigint")
+    collect = lambda **window: {r["id"] for r in collect_fact(
+        raw, FactSpec.of("c", "id", "t"), ["id", {"expression": "timestamp_seconds(at)", "alias": "t"}],
+        incremental_update_on="t", **window).df.collect()}
+    assert collect() == {1, 2, 4}
+    assert collect(start="2023-01-01") == {1, 4} and collect(end="2023-01-01") == {2}
