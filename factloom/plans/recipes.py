@@ -199,13 +199,7 @@ def run_recipe(recipe: dict, ctx: RunContext) -> Fact:
         fact = blend_window(store.read(target), ing["window_expression_list"])
         out = store.replace(fact, run_id)
     elif kind == "chop_rollup":
-        spec = FactSpec.of(target["id"], ing["entity"], (ing.get("date_alias") or target["date"]),
-                           ing.get("expire_alias"))
-        fact = chop_rollup(store.read(ing["source_fact"]), spec, ing["entity"], ing["date_expression"],
-                           ing.get("date_alias"), ing["aggregations"], ing.get("expire_expression"),
-                           ing.get("expire_alias"), ing.get("having_filter", ()),
-                           (ing.get("expression_extract") or {}).get("expression_list", ()),
-                           (ing.get("filter") or {}).get("conjunctions", ()), run_id, ctx.full)
+        fact = rollup_rows(recipe, store, run_id, ctx.full)
         out = store.upsert(fact, run_id)
     else:
         raise RecipeError(f"unknown recipe_type {kind!r}")
@@ -230,6 +224,18 @@ def collect_rows(recipe: dict, tables: Callable[[str], DataFrame], run_id: int =
     return fact.with_df(stamp(fact.df, run_id), fact.unique_on)
 
 
+def rollup_rows(recipe: dict, store: FactStore, run_id: int, full: bool = False) -> Fact:
+    """The rows a chop_rollup recipe would upsert in this run, without writing them."""
+    ing, target = recipe["ingredients"], recipe["target_fact"]
+    spec = FactSpec.of(target["id"], ing["entity"], (ing.get("date_alias") or target["date"]),
+                       ing.get("expire_alias"))
+    return chop_rollup(store.read(ing["source_fact"]), spec, ing["entity"], ing["date_expression"],
+                       ing.get("date_alias"), ing["aggregations"], ing.get("expire_expression"),
+                       ing.get("expire_alias"), ing.get("having_filter", ()),
+                       (ing.get("expression_extract") or {}).get("expression_list", ()),
+                       (ing.get("filter") or {}).get("conjunctions", ()), run_id, full)
+
+
 def fact_id_of(recipe: dict) -> str:
     t = recipe["target_fact"]
     return t if isinstance(t, str) else t["id"]

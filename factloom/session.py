@@ -39,6 +39,9 @@ def apply_runtime_conf(spark: SparkSession) -> None:
     for key in ("spark.sql.session.timeZone", "spark.sql.sources.partitionOverwriteMode",
                 "spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"):
         spark.conf.set(key, BASE_CONF[key])
+    # Day folders are listed by one task for each core, not by one for each folder.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism",
+                   str(max(8, spark.sparkContext.defaultParallelism)))
 
 
 def work_root(spark: SparkSession) -> str:

@@ -14,7 +14,7 @@ import json
 import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -211,14 +211,15 @@ class FactStore:
         stored = self._load_spec(fact.id)[1] if exists else StructType([])
         typed = evolve_to(stored, fact.df, stored.names)
         rows = stamp(typed, run_id).withColumn(PARTITION_COLUMN, self._part(fact.spec))
-        new, where = self._stage(rows, fact.id)
+        # The write into staging also counts NULL keys and gathers the touched partitions.
+        seen = Observation()
+        any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
+        new, where = self._stage(rows.observe(seen, F.count_if(any_null).alias("nulls"),
+                                              F.collect_set(PARTITION_COLUMN).alias("parts")), fact.id)
         try:
-            # One pass gives the touched partitions and the NULL-key count.
-            any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-            stats = new.groupBy(PARTITION_COLUMN).agg(F.sum(any_null.cast("int")).alias("_nulls")).collect()
-            parts = [r[0] for r in stats]
+            parts = seen.get["parts"]
             if check_key:
-                bad = key_problems(new, key, proven_unique=True) if any(r[1] for r in stats) else []
+                bad = key_problems(new, key, proven_unique=True) if seen.get["nulls"] else []
                 if not bad and not fact.key_is_unique_by_construction:
                     bad = key_problems(new, key)
                 if bad:
