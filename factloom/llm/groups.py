@@ -34,6 +34,31 @@ def cut_groups(members: DataFrame) -> DataFrame:
     return members.join(cuts, "group")
 
 
+def first_tied(near: np.ndarray) -> np.ndarray:
+    """The first member that each one is tied to by a chain of links; every member is linked to itself."""
+    label = np.arange(len(near))
+    while True:
+        least = np.where(near, label, len(near)).min(1)
+        if (least == label).all():
+            return label
+        label = least
+
+
+def compared_blocks(banded: DataFrame, compare: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """What ``compare`` finds among the members of each band. ``banded`` has packed (binary) and band (long).
+
+    It gets whole bands, several at a time. A band of many members is cut into parts, each two of
+    which meet in a block of their own.
+    """
+    parts = int(banded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = banded.groupBy("band").count().where(F.col("count") > 4 * BLOCK_MEMBERS).select("band", F.ceil(F.col("count") / (2 * BLOCK_MEMBERS)).cast("int").alias("cuts"))
+    cut = banded.join(F.broadcast(large), "band", "left").withColumn("cuts", F.coalesce("cuts", F.lit(1)))
+    chunk, other = F.pmod(F.xxhash64("packed"), F.col("cuts")).cast("int"), F.col("other")
+    block = F.when(F.col("cuts") == 1, F.pmod(F.xxhash64("band"), F.lit(16 * parts))).otherwise(F.xxhash64("band", F.least(chunk, other), F.greatest(chunk, other)))
+    blocks = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))).select("packed", "band", block.alias("block"))
+    return blocks.repartition(parts, "block").groupBy("block").applyInPandas(compare, schema)
+
+
 def _compare(linked: Callable[[list[bytes]], np.ndarray]):
     """Compare the members of each group in a block: each one's links, and the first member it is tied to."""
     def compare(block: pd.DataFrame) -> pd.DataFrame:
@@ -42,12 +67,7 @@ def _compare(linked: Callable[[list[bytes]], np.ndarray]):
             near = linked(rows["packed"].tolist())
             np.fill_diagonal(near, True)
             low, high, chunk = (rows[c].to_numpy() for c in ("low", "high", "chunk"))
-            label = np.arange(len(rows))
-            while True:
-                least = np.where(near, label, len(rows)).min(1)
-                if (least == label).all():
-                    break
-                label = least
+            label = first_tied(near)
             # Two parts of a group meet in a block of their own; pairs within a part count where it meets itself.
             counted = near & ((chunk[:, None] != chunk) | (low == high)[:, None])
             np.fill_diagonal(counted, False)

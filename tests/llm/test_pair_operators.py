@@ -99,3 +99,17 @@ def test_fingerprint_classes_hold_edited_copies(spark):
     odd = add_fingerprints(odd_documents(spark), {"text": "fingerprint"})
     assert odd.count() == 9 and fingerprint_classes(odd).count() == 6
     assert fingerprint_classes(odd.limit(0)).count() == 0
+
+
+def test_fingerprint_bands_reach_the_recall(spark):
+    rng, texts, copies = random.Random(5), [], []
+    for s in range(1500):
+        words = prose(s, rng.choice((60, 250, 500))).split()
+        texts.append(" ".join(words))
+        copies.append(" ".join(w if rng.random() > s % 5 / 100 else "changed" for w in words))
+    prints = fingerprints(texts + copies)
+    found = {r["fingerprint"]: r["class"] for r in fingerprint_classes(spark.createDataFrame([(p,) for p in prints], "fingerprint string")).collect()}
+    near = likeness(prints[:1500], prints[1500:])
+    for low, high in ((0.8, 0.85), (0.85, 0.9), (0.9, 0.95)):
+        together = [found[prints[i]] == found[prints[1500 + i]] for i in np.flatnonzero((near >= low) & (near < high))]
+        assert len(together) > 50 and np.mean(together) >= 0.93
