@@ -113,3 +113,12 @@ def test_fingerprint_bands_reach_the_recall(spark):
     for low, high in ((0.8, 0.85), (0.85, 0.9), (0.9, 0.95)):
         together = [found[prints[i]] == found[prints[1500 + i]] for i in np.flatnonzero((near >= low) & (near < high))]
         assert len(together) > 50 and np.mean(together) >= 0.93
+
+
+def test_fingerprint_classes_hold_longer_copies(spark):
+    texts = [prose(s, 600)[:1780] for s in range(700)]
+    longer = [t + prose(1000 + s, 200)[:180 + s % 170] for s, t in enumerate(texts)]
+    prints = fingerprints(texts + longer)
+    found = {r["fingerprint"]: r["class"] for r in fingerprint_classes(spark.createDataFrame([(p,) for p in prints], "fingerprint string")).collect()}
+    alike = np.flatnonzero(likeness(prints[:700], prints[700:]) >= 0.8)
+    assert len(alike) > 300 and np.mean([found[prints[i]] == found[prints[700 + i]] for i in alike]) >= 0.95
