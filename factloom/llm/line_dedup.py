@@ -34,12 +34,13 @@ def spread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) -> Dat
     return exact.where(F.col("sites") >= min_sites).select("line").union(spread.where(F.col("sites") > min_sites + margin).select("line"))
 
 
-def remove_boilerplate(docs: DataFrame, *, min_sites: int = 10, min_chars: int = 10, max_share: float = 0.5,
+def remove_boilerplate(docs: DataFrame, *, min_sites: int = 5, min_chars: int = 10, max_share: float = 0.5,
                        count: str | None = "lines_removed") -> DataFrame:
     """The documents without lines that stand on ``min_sites`` or more sites; column ``count``, if named, counts them.
 
     ``docs`` has doc_id, text and source, the site; NULL is a site too. Lines are compared without
-    the spaces around them; those shorter than ``min_chars`` always stay. A text that consists of
+    the spaces around them. Few sites are enough: where one site holds much of the table, a passage in
+    many documents still stands on few. Lines shorter than ``min_chars`` always stay. A text that consists of
     such lines for more than ``max_share`` of its characters is itself a copy of a page found on
     many sites rather than a page with boilerplate; it stays whole, for near-duplicate removal to
     judge. NULL texts stay NULL, and every row stays.

@@ -52,11 +52,19 @@ def test_mix_of_odd_and_no_documents(spark):
 
 def test_lines_on_many_sites_go(spark):
     texts = [f"{prose(s, 30)}\n Accept all cookies now \n\n{prose(100 + s, 30)}" + ("\nFollow us on every site" if s < 9 else "") for s in range(12)]
-    rows = {r["doc_id"]: r for r in remove_boilerplate(documents(spark, texts, [f"site{s}" for s in range(12)])).collect()}
+    rows = {r["doc_id"]: r for r in remove_boilerplate(documents(spark, texts, [f"site{s}" for s in range(12)]), min_sites=10).collect()}
     assert rows[0]["text"] == f"{prose(0, 30)}\n\n{prose(100, 30)}\nFollow us on every site"
     assert {r["lines_removed"] for r in rows.values()} == {1}
 
 
+def test_passages_go_where_one_site_holds_much_of_the_table(spark):
+    passage = prose(900, 60)
+    texts = [f"{prose(s, 100)}\n{passage}" if s < 15 else prose(s, 100) for s in range(60)]
+    sites = [f"site{s % 7 if s < 7 else 0}" if s < 15 else f"site{s % 20}" for s in range(60)]
+    rows = {r["doc_id"]: r["text"] for r in remove_boilerplate(documents(spark, texts, sites)).collect()}
+    assert rows == {s: prose(s, 100) for s in range(60)}
+
+
 def test_spread_is_exact_near_the_threshold(spark):
     pairs = [(line, site) for line in range(1, 60) for site in range(line)] * 2
     assert sorted(r["line"] for r in spread_lines(spark.createDataFrame(pairs, "line long, site long"), 30).collect()) == list(range(30, 60))
