@@ -34,7 +34,7 @@ def spread_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 10) -> Dat
     return exact.where(F.col("sites") >= min_sites).select("line").union(spread.where(F.col("sites") > min_sites + margin).select("line"))
 
 
-def remove_boilerplate(docs: DataFrame, *, min_sites: int = 5, min_chars: int = 10, max_share: float = 0.5,
+def remove_boilerplate(docs: DataFrame, *, min_sites: int = 5, min_chars: int = 10, max_share: float = 0.9,
                        count: str | None = "lines_removed") -> DataFrame:
     """The documents without lines that stand on ``min_sites`` or more sites; column ``count``, if named, counts them.
 
@@ -43,7 +43,8 @@ def remove_boilerplate(docs: DataFrame, *, min_sites: int = 5, min_chars: int =
     many documents still stands on few. Lines shorter than ``min_chars`` always stay. A text that consists of
     such lines for more than ``max_share`` of its characters is itself a copy of a page found on
     many sites rather than a page with boilerplate; it stays whole, for near-duplicate removal to
-    judge. NULL texts stay NULL, and every row stays.
+    judge. That acts from a Jaccard similarity of 0.8, which two texts reach when they share about 0.9
+    of their length, so texts with a smaller share are cleaned here. NULL texts stay NULL, and every row stays.
     """
     row = F.xxhash64("doc_id", "text")
     lines = saved(docs.select(row.alias("row"), F.xxhash64("source").alias("site"),

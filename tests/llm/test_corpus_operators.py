@@ -70,6 +70,13 @@ def test_spread_is_exact_near_the_threshold(spark):
     assert sorted(r["line"] for r in spread_lines(spark.createDataFrame(pairs, "line long, site long"), 30).collect()) == list(range(30, 60))
 
 
+def test_pages_of_mostly_boilerplate_are_cleaned(spark):
+    shared = prose(901, 60)
+    texts = [f"{shared}\n{prose(s, 40)}" for s in range(12)]
+    rows = {r["doc_id"]: r["text"] for r in remove_boilerplate(documents(spark, texts, [f"site{s}" for s in range(12)])).collect()}
+    assert rows == {s: prose(s, 40) for s in range(12)}
+
+
 def test_copies_of_a_page_and_odd_rows_stay(spark):
     copies = documents(spark, [prose(1, 50) + "\n" + prose(2, 50)] * 12, [f"site{s}" for s in range(12)])
     assert {r["lines_removed"] for r in remove_boilerplate(copies).collect()} == {0}
