@@ -99,10 +99,10 @@ def _similar(threshold: float):
 
 
 def ngram_classes(docs: DataFrame, *, size: int = 5, threshold: float = 0.8, recall: float = 0.99) -> DataFrame:
-    """One row for each document: doc_id, row, class_id, links.
+    """One row for each document: doc_id, row, component, class_id, links.
 
     Documents are in one class if a chain of similar pairs ties them; class_id is the smallest
-    doc_id in it. links is the number of different texts that this one is similar to, exact copies
+    doc_id in it, component tells classes apart where ids are missing or repeated. links is the number of different texts that this one is similar to, exact copies
     not counted. row is a hash of doc_id and text. Texts are compared by their words, lower-cased
     and without punctuation; one with fewer than ``size`` words is similar to its copies only, and
     texts without any word, NULL ones included, are copies of each other. ``recall`` is the chance
@@ -120,7 +120,7 @@ def ngram_classes(docs: DataFrame, *, size: int = 5, threshold: float = 0.8, rec
     firsts = (signed.groupBy("copy").agg(F.min("doc_id").alias("first")).join(named, "copy", "left")
               .select("copy", "first", F.coalesce("component", "copy").alias("component"), F.coalesce("links", F.lit(0)).alias("links")))
     classes = firsts.join(firsts.groupBy("component").agg(F.min("first").alias("class_id")), "component")
-    return signed.select("doc_id", "row", "copy").join(classes, "copy").select("doc_id", "row", "class_id", "links")
+    return signed.select("doc_id", "row", "copy").join(classes, "copy").select("doc_id", "row", "component", "class_id", "links")
 
 
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -134,6 +134,6 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     The one with the smallest doc_id stays; of repeated rows, one does.
     """
     classes = ngram_classes(docs)
-    kept = classes.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    kept = classes.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
     return keyed.join(kept.select(F.col("first.row").alias("_row")), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")

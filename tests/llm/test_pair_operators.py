@@ -69,6 +69,12 @@ def test_one_document_of_each_class_stays(spark):
     assert keep_one_of_each_class(spark, spark.createDataFrame([], SCHEMA), "").count() == 0
 
 
+def test_different_texts_without_or_with_equal_ids_stay(spark):
+    rows = [(i, prose(s, 50), "en", "a", 1, "x", 1) for s, i in enumerate((None, None, 4, 4, 5))]
+    kept = keep_one_of_each_class(spark, spark.createDataFrame([*rows, rows[0]], SCHEMA), "")
+    assert sorted(r["text"] for r in kept.collect()) == sorted(r[1] for r in rows)
+
+
 def test_bands_reach_the_recall():
     for threshold, recall in ((0.8, 0.99), (0.5, 0.9), (0.95, 0.999)):
         bands, rows = choose_bands(threshold, recall)
