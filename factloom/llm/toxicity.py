@@ -82,7 +82,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_labels: int = 10_000
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1). Rows with a NULL there are
     left out; a document labelled twice counts as toxic if one label says so. At most
-    ``max_labels`` labels are used, picked by a hash of the id, which bounds what the driver gets.
+    ``max_labels`` labels are used, picked by a hash of the id, and of documents with the same id the
+    one with the smallest text hash, which bounds what the driver gets.
     ``fairness`` weighs the penalty on score changes under swapped identity terms. Without labels
     of both kinds every text gets the share of toxic labels, or 0.
     """
@@ -90,7 +91,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, max_labels: int = 10_000
     picked = (labels.where("doc_id is not null and toxic is not null")
               .groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels))
-    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "_toxic")
+    rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").groupBy("doc_id").agg(F.min_by("text", F.xxhash64("text")).alias("text"), F.max("_toxic").alias("_toxic")).select("text", "_toxic")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         swap = swapper(identity_terms)

@@ -135,3 +135,11 @@ def test_toxicity_without_labels(spark):
     docs = odd_documents(spark)
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert {r["toxicity"] < 0.01 for r in score_toxicity(docs, model).collect()} == {True}
+
+
+def test_a_repeated_id_is_one_labelled_text(spark, monkeypatch):
+    sizes = []
+    monkeypatch.setattr("factloom.llm.toxicity.fit_weights", lambda toxic, *_, **__: sizes.append(len(toxic)))
+    docs = documents(spark, [prose(s, 20) for s in range(60)]).selectExpr("if(doc_id < 40, 0, doc_id) as doc_id", "text")
+    fit_toxicity(docs, spark.createDataFrame([(0, 1), (50, 0), (51, 1)], "doc_id long, toxic int"))
+    assert sizes == [3]
