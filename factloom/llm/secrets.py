@@ -2,7 +2,7 @@
 
 Assignments to names such as ``password``, access keys and long hexadecimal numbers are found by
 pattern. Two character-level Markov models, one of random strings and one of ordinary identifiers,
-then judge the remaining long runs with a digit by the ratio of their likelihoods.
+then judge the remaining long runs by the ratio of their likelihoods.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ ASSIGN = r"""(?:(?i)(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*[
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 KINDS = ("assign", "access", "hex", "random")
-# Whole runs of 16 or more characters with a digit, and ordinary words to compare them with.
-RUN = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}"
+# Whole runs of 16 or more characters, and ordinary words to compare them with.
+RUN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
 WORD = r"[A-Za-z_-]{8,}"
 
 
