@@ -17,14 +17,17 @@ it onto the stored target, so the target's row count never changes.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factloom.fact import RUN_ID, Fact
-from factloom.functions.scalar import as_expr, order_terms
+from factloom.functions.scalar import as_expr
+from factloom.operators.asof import AsOfRule, as_of_rule, latest_targets
 from factloom.operators.expressions import named
+from factloom.operators.moments import bounded_range
 
 MAPPINGS = ("best", "all")
 AT_TARGET = ("collapse", "collapse_any", "best", "one_to_one")
@@ -46,55 +49,50 @@ def rank_struct(scores: list[str], keys: list[str]) -> Column:
     return F.struct(*parts, *[F.col(k) for k in keys])
 
 
-def _shortlist(t: DataFrame, spec: dict) -> DataFrame:
-    """Keep, per group of targets, only the first one in the given order.
-
-    A recipe may name such a shortlist when, for every source, no other target
-    of the group can win: it bounds the candidate pairs by the number of groups.
-    """
-    groups = [as_expr(e).alias(f"_grp{i}") for i, e in enumerate(spec["partition_by"])]
-    names = [f"_grp{i}" for i in range(len(groups))]
-    w = Window.partitionBy(*names).orderBy(*order_terms(spec["order_by"]))
-    return (t.select("*", *groups).withColumn("_pick", F.row_number().over(w))
-            .where("_pick = 1").drop("_pick", *names))
+# Widths of the time buckets of a range match, in seconds, and the most buckets that an interval takes.
+BUCKET_SECONDS = tuple(900 * 16**level for level in range(5))
+MOST_BUCKETS = 16
 
 
-def _time_buckets(t: DataFrame, s: DataFrame, spec: dict) -> tuple[DataFrame, DataFrame, Column]:
+def _time_buckets(t: DataFrame, s: DataFrame, bounds: tuple[str, str, str]) -> tuple[DataFrame, DataFrame, Column]:
     """Add an equality on a time bucket to a bounded range match.
 
-    Each target is repeated once per bucket its [target_from, target_to] range
-    touches, each source lands in one bucket, so every matching pair still meets
-    exactly once while the join gets an extra equi-key instead of comparing all
-    pairs of an entity.
+    Each target's interval is cut by buckets that suit its length: the narrowest of which it takes
+    no more than ``MOST_BUCKETS``. A source is in one bucket of each width, so every matching pair
+    meets exactly once, and what is compared in a bucket is near in time, whatever the lengths are.
     """
-    w = int(spec["seconds"])
-    lo = F.floor(F.unix_seconds(as_expr(spec["target_from"])) / w)
-    hi = F.floor(F.unix_seconds(as_expr(spec["target_to"])) / w)
-    t = t.alias("t").select("t.*", F.explode(F.sequence(lo, F.greatest(lo, hi))).alias("_bucket")).alias("t")
-    s = s.alias("s").select("s.*", F.floor(F.unix_seconds(as_expr(spec["source_time"])) / w)
-                            .alias("_bucket")).alias("s")
-    return t, s, F.col("t._bucket") == F.col("s._bucket")
+    source_time, target_from, target_to = bounds
+    low, high = (F.unix_seconds(as_expr(e).cast("timestamp")) for e in (target_from, target_to))
+    width = reduce(lambda wider, w: F.when(high - low <= MOST_BUCKETS * w, F.lit(w)).otherwise(wider),
+                   reversed(BUCKET_SECONDS), F.lit(0)).cast("bigint")
+    cut = F.when(F.col("_width") == 0, F.array(F.lit(0).cast("bigint"))).otherwise(
+        F.sequence(F.floor(F.col("_low") / F.col("_width")), F.floor(F.col("_high") / F.col("_width"))))
+    t = (t.select("t.*", width.alias("_width"), low.alias("_low"), high.alias("_high")).where("_low <= _high")
+         .withColumn("_bucket", F.explode(cut)).drop("_low", "_high").alias("t"))
+    at = F.unix_seconds(as_expr(source_time).cast("timestamp"))
+    places = F.array(*[F.struct(F.lit(w).cast("bigint").alias("_width"), F.floor(at / w).alias("_bucket")) for w in BUCKET_SECONDS],
+                     F.struct(F.lit(0).cast("bigint").alias("_width"), F.lit(0).cast("bigint").alias("_bucket")))
+    s = s.select("s.*", F.explode(places).alias("_place")).select("*", "_place.*").drop("_place").alias("s")
+    return t, s, (F.col("t._width") == F.col("s._width")) & (F.col("t._bucket") == F.col("s._bucket"))
 
 
 def candidate_pairs(target: Fact, source: Fact, conjunctions, match_preferences=(),
-                    matched_expressions=(), run_id: int | None = None, full: bool = True,
-                    time_bucket: dict | None = None, target_shortlist: dict | None = None):
+                    matched_expressions=(), run_id: int | None = None, full: bool = True):
     """Scored candidate pairs: hidden target and source keys, scores, carried values.
 
+    Where the predicates keep a source time between two times of the target, only rows near in time meet.
     Returns ``(pairs, target_key_cols, source_key_cols, score_cols, value_cols)``.
     """
     t, s = target.df, source.df
-    if target_shortlist:
-        t = _shortlist(t, target_shortlist)
     t_keys = [f"_t_{k}" for k in target.key]
     s_keys = [f"_s_{k}" for k in source.key]
     tb, sb = t.alias("t"), s.alias("s")
     extra: list[Column] = []
-    if time_bucket:
-        tb, sb, bucket_eq = _time_buckets(tb, sb, time_bucket)
+    if bounds := bounded_range(conjunctions):
+        tb, sb, bucket_eq = _time_buckets(tb, sb, bounds)
         extra.append(bucket_eq)
     cond = _and([as_expr(c) for c in conjunctions] + extra)
-    if not full and run_id is not None and _has_older_sources(s, run_id):
+    if not full and run_id is not None:
         delta = sb.where(F.col(f"s.{RUN_ID}") == F.lit(int(run_id)))
         affected = (tb.join(delta, cond, "left_semi")
                     .select(*[F.col(k).alias(tk) for k, tk in zip(target.key, t_keys)]).distinct())
@@ -110,11 +108,6 @@ def candidate_pairs(target: Fact, source: Fact, conjunctions, match_preferences=
     return out, t_keys, s_keys, [f"_p{i + 1}" for i in range(len(scores))], value_cols
 
 
-def _has_older_sources(s: DataFrame, run_id: int) -> bool:
-    """Whether any source row comes from another run; if not, every match is of this run."""
-    return bool(s.where(F.col(RUN_ID) != F.lit(int(run_id))).select(RUN_ID).limit(1).collect())
-
-
 def best_target(pairs: DataFrame, t_keys, s_keys, scores, values) -> DataFrame:
     """Credit each source to its single best target.
 
@@ -153,26 +146,40 @@ def at_target(mapped: DataFrame, mode: str | None, t_keys, s_keys, scores, value
     return out, [c for c in out.columns if c not in t_keys]
 
 
+def _carried_forward(mapping: str, mode: str | None, conjunctions, preferences, matched, full: bool) -> AsOfRule | None:
+    """The as-of match that this blend is, if it is one whose result doesn't need the pairs."""
+    if mapping != "best" or (mode or "").lower() not in ("collapse", "collapse_any"):
+        return None
+    if any(not isinstance(n.expression, str) or re.search(r"\bt\.", n.expression) for n in named(matched)):
+        return None
+    rule = as_of_rule(conjunctions, preferences)
+    return None if rule and rule.limit and not full else rule
+
+
 def blend_join(target: Fact, source: Fact, conjunctions, match_preferences=(), matched_expressions=(),
                from_source_to_target_mapping: str | None = "all",
                at_target_choose_sources: str | None = None, target_collapse_aggregations=(),
-               run_id: int | None = None, full: bool = True, time_bucket: dict | None = None,
-               target_shortlist: dict | None = None) -> tuple[DataFrame, list[str]]:
+               run_id: int | None = None, full: bool = True) -> tuple[DataFrame, list[str]]:
     """The blend's patch: target key columns plus the columns to write, one row per credited target.
 
     With ``full=False`` only targets matching a source row of ``run_id`` compete
-    (they compete for sources of every run), as incremental runs do.
+    (they compete for sources of every run), as incremental runs do. A blend that gives each source
+    to the latest target before it forms no pairs: see :mod:`factloom.operators.asof`.
     """
     mapping = (from_source_to_target_mapping or "all").lower()
     if mapping not in MAPPINGS:
         raise ValueError(f"unknown from_source_to_target_mapping {mapping!r}")
-    pairs, t_keys, s_keys, scores, values = candidate_pairs(
-        target, source, conjunctions, match_preferences, matched_expressions, run_id, full,
-        time_bucket, target_shortlist)
-    if mapping == "best":
-        if not scores:
-            raise ValueError("from_source_to_target_mapping 'best' needs match_preferences")
-        pairs = best_target(pairs, t_keys, s_keys, scores, values)
+    rule = _carried_forward(mapping, at_target_choose_sources, conjunctions, match_preferences, matched_expressions, full)
+    if rule:
+        pairs, t_keys, s_keys, values = latest_targets(target, source, rule, matched_expressions, run_id, full)
+        scores: list[str] = []
+    else:
+        pairs, t_keys, s_keys, scores, values = candidate_pairs(
+            target, source, conjunctions, match_preferences, matched_expressions, run_id, full)
+        if mapping == "best":
+            if not scores:
+                raise ValueError("from_source_to_target_mapping 'best' needs match_preferences")
+            pairs = best_target(pairs, t_keys, s_keys, scores, values)
     patch, cols = at_target(pairs, at_target_choose_sources, t_keys, s_keys, scores, values,
                             target_collapse_aggregations)
     patch = patch.select(*[F.col(tk).alias(k) for k, tk in zip(target.key, t_keys)], *cols)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factloom.fact import Fact
+from factloom.operators.asof import as_of_rule, latest_targets
 from factloom.operators.blend_join import blend_join, candidate_pairs, rank_struct
 from factloom.plans import contact_centre as cc
 from factloom.plans.recipes import load_packaged
@@ -71,8 +72,7 @@ def _assignment(target: Fact, source: Fact, match: dict, extra: dict[str, str])
     """
     pairs, t_keys, s_keys, scores, values = candidate_pairs(
         target, source, match["conjunctions"], match["match_preferences"],
-        [{"expression": e, "alias": a} for a, e in extra.items()],
-        time_bucket=match.get("time_bucket"), target_shortlist=match.get("target_shortlist"))
+        [{"expression": e, "alias": a} for a, e in extra.items()])
     won = F.max_by(F.struct(*t_keys, *values), rank_struct(scores, t_keys)).alias("_win")
     per_source = pairs.groupBy(*s_keys).agg(won, F.count(F.lit(1)).alias("n_candidates"))
     return per_source.select(*[F.col(k).alias(k[3:]) for k in s_keys],
@@ -94,25 +94,17 @@ def disposition_call_assignment(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def outcome_call_assignment(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Every outcome with the call credited with it and the days from that call to the outcome.
+    """Every outcome with the call credited with it, the days from that call to it, and how many calls competed.
 
-    The credit runs on the per-day shortlist of calls, so an outcome meets at
-    most one call per call day. The number of competing calls is the count of
-    the customer's calls up to the winning call day (every call on or before
-    the outcome day), read from a running count over call days.
+    Calls and outcomes of a customer form one sequence, along which the best call so far is carried
+    to each outcome, and the calls up to it are counted.
     """
     calls, outc = cc.calls_rows(spark, raw_dir), cc.outcomes_rows(spark, raw_dir)
-    extra = {"days_after_call": "datediff(s.date_outcome, to_date(t.time_call_start))",
-             "call_day": "to_date(t.time_call_start)"}
-    a = _assignment(calls, outc, OUTCOME_MATCH, extra).drop("n_candidates")
-    per_day = calls.df.groupBy("customer_id", F.to_date("time_call_start").alias("call_day")).agg(
-        F.count(F.lit(1)).alias("_n"))
-    w = (Window.partitionBy("customer_id").orderBy("call_day")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    upto = per_day.select("customer_id", "call_day", F.sum("_n").over(w).alias("n_candidates"))
-    a = a.join(upto, ["customer_id", "call_day"], "left").select(
-        "customer_id", "date_outcome", "call_id", "n_candidates",
-        F.col("days_after_call").cast("int").alias("days_after_call"))
+    rule = as_of_rule(OUTCOME_MATCH["conjunctions"], OUTCOME_MATCH["match_preferences"])
+    won, _, _, _ = latest_targets(calls, outc, rule)
+    a = won.select(F.col("_s_customer_id").alias("customer_id"), F.col("_s_date_outcome").alias("date_outcome"),
+                   F.col("_t_call_id").alias("call_id"), F.col("_targets").alias("n_candidates"),
+                   F.datediff("_s_date_outcome", "_since").alias("days_after_call"))
     return (outc.df.join(a, ["customer_id", "date_outcome"], "left")
             .select(*cc.OUTCOME_COLUMNS, "run_id", "call_id",
                     F.coalesce("n_candidates", F.lit(0)).cast("bigint").alias("n_candidates"),
@@ -122,8 +114,7 @@ def outcome_call_assignment(spark: SparkSession, raw_dir: str) -> DataFrame:
 def unmatched_dispositions(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Dispositions no call can take under the disposition credit rule."""
     calls, disp = cc.calls_rows(spark, raw_dir), cc.dispositions_rows(spark, raw_dir)
-    pairs, _, s_keys, _, _ = candidate_pairs(calls, disp, DISPOSITION_MATCH["conjunctions"],
-                                             time_bucket=DISPOSITION_MATCH["time_bucket"])
+    pairs, _, s_keys, _, _ = candidate_pairs(calls, disp, DISPOSITION_MATCH["conjunctions"])
     matched = pairs.select(*[F.col(k).alias(k[3:]) for k in s_keys]).distinct()
     return disp.df.join(matched, list(disp.key), "left_anti").select(*cc.DISPOSITION_COLUMNS, "run_id")
 
@@ -153,7 +144,7 @@ def calls_any_disposition_code(spark: SparkSession, raw_dir: str) -> DataFrame:
     patch, cols = blend_join(
         calls, disp, DISPOSITION_MATCH["conjunctions"], (),
         ["s.flg_k_disp_made", "s.flg_m_disp_made", "s.flg_a_disp_made", "s.time_disposition_made"],
-        "all", "collapse_any", time_bucket=DISPOSITION_MATCH["time_bucket"])
+        "all", "collapse_any")
     return _onto_calls(calls, patch, cols)
 
 
@@ -164,7 +155,7 @@ def calls_single_best_disposition(spark: SparkSession, raw_dir: str) -> DataFram
     patch, cols = blend_join(
         calls, disp, m["conjunctions"], m["match_preferences"],
         ["s.flg_k_disp_made", "s.flg_m_disp_made", "s.flg_a_disp_made", "s.time_disposition_made"],
-        "best", "best", time_bucket=m["time_bucket"])
+        "best", "best")
     return _onto_calls(calls, patch, cols)
 
 

@@ -76,7 +76,7 @@ def blend_patch(file: str, target: Fact, source: Fact, run_id: int = 1, full: bo
     return blend_join(target, source, ing["conjunctions"], ing.get("match_preferences", ()),
                       ing.get("matched_expressions", ()), ing.get("from_source_to_target_mapping"),
                       ing.get("at_target_choose_sources"), ing.get("target_collapse_aggregations", ()),
-                      run_id, full, ing.get("time_bucket"), ing.get("target_shortlist"))
+                      run_id, full)
 
 
 def with_patch(target: Fact, patch: DataFrame, cols: list[str]) -> Fact:

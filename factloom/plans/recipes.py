@@ -31,7 +31,7 @@ INGREDIENTS = {
     "collect_union": {"nested_union_all_list", "filter", "deduplicate"},
     "blend_join": {"conjunctions", "match_preferences", "matched_expressions",
                    "from_source_to_target_mapping", "at_target_choose_sources",
-                   "target_collapse_aggregations", "time_bucket", "target_shortlist"},
+                   "target_collapse_aggregations"},
     "blend_window": {"window_expression_list"},
     "chop_rollup": {"source_fact", "entity", "date_expression", "date_alias", "expire_expression",
                     "expire_alias", "aggregations", "having_filter", "expression_extract", "filter"},
@@ -49,8 +49,6 @@ NESTED = {
     "coarsening": {"entity_and_dims", "date_expression", "date_alias", "expire_expression",
                    "expire_alias", "aggregations"},
     "filter": {"conjunctions"},
-    "time_bucket": {"source_time", "target_from", "target_to", "seconds"},
-    "target_shortlist": {"partition_by", "order_by"},
 }
 
 
@@ -183,21 +181,24 @@ def run_recipe(recipe: dict, ctx: RunContext) -> Fact:
         out = store.upsert(fact, run_id)
     elif kind == "collect_union":
         spec = FactSpec.of(target["id"], target["entity"], target["date"], target.get("expire"))
-        branches = [(store.read(b["source_fact"]), b["expression_list"]) for b in ing["nested_union_all_list"]]
+        branches = [(store.read(b["source_fact"]) if ctx.full else store.read_written(b["source_fact"], run_id),
+                     b["expression_list"]) for b in ing["nested_union_all_list"]]
         fact = collect_union(branches, spec, _filters((ing.get("filter") or {}).get("conjunctions")),
                              ing.get("deduplicate"), run_id, ctx.full)
         out = store.upsert(fact, run_id)
     elif kind == "blend_join":
-        t, s = store.read(target), store.read(recipe["source_fact"])
+        source = recipe["source_fact"]
+        # Where every source row is of this run, every match is one of this run.
+        full = ctx.full or store.runs(source) <= {run_id}
+        t, s = (store.read(target), store.read(source)) if full else store.read_matches(target, source, run_id, ing["conjunctions"])
         patch, cols = blend_join(
             t, s, ing["conjunctions"], ing.get("match_preferences", ()), ing.get("matched_expressions", ()),
             ing.get("from_source_to_target_mapping"), ing.get("at_target_choose_sources"),
-            ing.get("target_collapse_aggregations", ()), run_id, ctx.full,
-            ing.get("time_bucket"), ing.get("target_shortlist"))
+            ing.get("target_collapse_aggregations", ()), run_id, full)
         out = store.patch(target, patch, cols, run_id)
     elif kind == "blend_window":
         fact = blend_window(store.read(target), ing["window_expression_list"])
-        out = store.replace(fact, run_id)
+        out = store.replace(fact, run_id, [e["alias"].strip() for e in ing["window_expression_list"]])
     elif kind == "chop_rollup":
         fact = rollup_rows(recipe, store, run_id, ctx.full)
         out = store.upsert(fact, run_id)
@@ -229,7 +230,8 @@ def rollup_rows(recipe: dict, store: FactStore, run_id: int, full: bool = False)
     ing, target = recipe["ingredients"], recipe["target_fact"]
     spec = FactSpec.of(target["id"], ing["entity"], (ing.get("date_alias") or target["date"]),
                        ing.get("expire_alias"))
-    return chop_rollup(store.read(ing["source_fact"]), spec, ing["entity"], ing["date_expression"],
+    source = store.read(ing["source_fact"]) if full else store.read_groups(ing["source_fact"], run_id, ing["date_expression"])
+    return chop_rollup(source, spec, ing["entity"], ing["date_expression"],
                        ing.get("date_alias"), ing["aggregations"], ing.get("expire_expression"),
                        ing.get("expire_alias"), ing.get("having_filter", ()),
                        (ing.get("expression_extract") or {}).get("expression_list", ()),

@@ -6,22 +6,60 @@ never see; the key is checked there, and only then are the touched days swapped
 in with Spark's dynamic partition overwrite. Days a run does not touch keep their
 files, so a load rewrites only what it changed, and a run stopped midway is
 repaired by running it again with the same run id.
+
+Beside the files, the store keeps a small table of partitions: the days that each
+date column of a partition spans, and the same for the rows that each run wrote.
+Later steps read it to find the folders they need, so a run costs what it touches.
+Loads into a stored fact write the table before the files, so it may name a folder
+too many, never one too few.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import uuid
+from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, DateType, StructField, StructType, TimestampNTZType, TimestampType
 
 from factloom.fact import RUN_ID, Fact, FactSpec, KeyViolation
+from factloom.operators.moments import comparisons, grouping_unit
 
 PARTITION_COLUMN = "fact_day"
 ROW_ID = "row_id"
+NULL_KEY = "NULL in the key of a fact"
+
+# Days since 1970 that the date columns of some rows span: column -> (first, last), None if all are NULL.
+Spans = dict[str, "tuple[int, int] | None"]
+# The same for each partition, which is named by its date.
+PartSpans = dict[str, Spans]
+
+
+def _widened(a: Spans, b: Spans) -> Spans:
+    """Spans that hold both; a column that one of them doesn't know stays unknown."""
+    out: Spans = {}
+    for c in a.keys() & b.keys():
+        known = [x for x in (a[c], b[c]) if x is not None]
+        out[c] = (min(x[0] for x in known), max(x[1] for x in known)) if known else None
+    return out
+
+
+def _whole_units(days: tuple[int, int], unit: str) -> tuple[int, int]:
+    """The first and last day of the weeks, months, quarters or years that some days lie in."""
+    first, last = (dt.date(1970, 1, 1) + dt.timedelta(d) for d in days)
+    if unit == "week":
+        first, last = first - dt.timedelta(first.weekday()), last + dt.timedelta(6 - last.weekday())
+    elif unit != "day":
+        months = {"month": 1, "quarter": 3, "year": 12}[unit]
+        first = first.replace(month=(first.month - 1) // months * months + 1, day=1)
+        month = (last.month - 1) // months * months + months
+        last = dt.date(last.year + month // 12, month % 12 + 1, 1) - dt.timedelta(1)
+    return (first - dt.date(1970, 1, 1)).days, (last - dt.date(1970, 1, 1)).days
 
 
 def stamp(df: DataFrame, run_id: int) -> DataFrame:
@@ -85,6 +123,22 @@ class FactStore:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
+    def _write_text(self, path: str, text: str) -> None:
+        fs, hpath = self._fs(path)
+        out = fs.create(hpath, True)
+        out.write(bytearray(text, "utf-8"))
+        out.close()
+
+    def _read_text(self, path: str) -> str | None:
+        fs, hpath = self._fs(path)
+        if not fs.exists(hpath):
+            return None
+        stream = fs.open(hpath)
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
     def exists(self, fact_id: str) -> bool:
         if fact_id in self._specs:
             return True
@@ -97,22 +151,14 @@ class FactStore:
         grain = "month" if spec.id in self.month_partitioned else "day"
         text = json.dumps({"id": spec.id, "entity": list(spec.entity), "date": spec.date,
                            "expire": spec.expire, "grain": grain, "schema": json.loads(schema.json())})
-        fs, hpath = self._fs(self._spec_path(spec.id))
-        out = fs.create(hpath, True)
-        out.write(bytearray(text, "utf-8"))
-        out.close()
+        self._write_text(self._spec_path(spec.id), text)
         self._specs[spec.id] = (spec, schema)
 
     def _load_spec(self, fact_id: str) -> tuple[FactSpec, StructType]:
         if fact_id not in self._specs:
-            fs, hpath = self._fs(self._spec_path(fact_id))
-            if not fs.exists(hpath):
+            text = self._read_text(self._spec_path(fact_id))
+            if text is None:
                 raise KeyError(f"unknown fact {fact_id!r}")
-            stream = fs.open(hpath)
-            try:
-                text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-            finally:
-                stream.close()
             d = json.loads(text)
             spec = FactSpec(d["id"], tuple(d["entity"]), d["date"], d["expire"])
             if d.get("grain") == "month":
@@ -123,6 +169,45 @@ class FactStore:
     def spec(self, fact_id: str) -> FactSpec:
         return self._load_spec(fact_id)[0]
 
+    # -- the table of partitions ----------------------------------------------------
+    def _spans_path(self, fact_id: str, run_id: int | None = None) -> str:
+        return f"{self.root}/_partitions/{fact_id}/{'all' if run_id is None else f'run-{int(run_id)}'}"
+
+    def partition_spans(self, fact_id: str, run_id: int | None = None) -> PartSpans:
+        """The partitions of a fact, or those that a run wrote, with the days that their date columns span."""
+        text = self._read_text(self._spans_path(fact_id, run_id))
+        return json.loads(text) if text else {}
+
+    def runs(self, fact_id: str) -> set[int]:
+        """The runs that wrote rows of a fact."""
+        fs, folder = self._fs(f"{self.root}/_partitions/{fact_id}")
+        if not fs.exists(folder):
+            return set()
+        names = [st.getPath().getName() for st in fs.listStatus(folder)]
+        return {int(n.removeprefix("run-")) for n in names if n.startswith("run-")}
+
+    def _note_spans(self, fact_id: str, run_id: int, written: PartSpans) -> None:
+        """Add the rows that a run is about to write to the table of partitions."""
+        for run in (None, run_id):
+            known = self.partition_spans(fact_id, run)
+            for part, spans in written.items():
+                known[part] = _widened(known[part], spans) if part in known else spans
+            self._write_text(self._spans_path(fact_id, run), json.dumps(known))
+
+    @staticmethod
+    def _measure(rows: DataFrame, *more: Column) -> list:
+        """One row for each partition: the days that each date column spans, and further aggregates."""
+        dated = [f.name for f in rows.schema.fields if f.name != PARTITION_COLUMN
+                 and isinstance(f.dataType, (DateType, TimestampType, TimestampNTZType))]
+        ends = [F.unix_date(F.to_date(end(c))) for c in dated for end in (F.min, F.max)]
+        spans = F.create_map(*[x for i, c in enumerate(dated) for x in (F.lit(c), F.array(ends[2 * i], ends[2 * i + 1]))])
+        return rows.groupBy(PARTITION_COLUMN).agg(spans.alias("spans"), *more).collect()
+
+    @staticmethod
+    def _spans_of(measured: list) -> PartSpans:
+        return {r[PARTITION_COLUMN].isoformat(): {c: None if days[0] is None else tuple(days) for c, days in r["spans"].items()}
+                for r in measured if r[PARTITION_COLUMN] is not None}
+
     # -- reading ----------------------------------------------------------------
     def _read_files(self, fact_id: str) -> DataFrame:
         """Stored rows including the day partition column.
@@ -133,13 +218,13 @@ class FactStore:
         schema = self._load_spec(fact_id)[1]
         return self.spark.read.schema(schema).parquet(self.path(fact_id))
 
-    def _read_parts(self, fact_id: str, parts: list) -> DataFrame | None:
-        """Stored rows of the partitions whose values are listed in ``parts``.
+    def _read_parts(self, fact_id: str, parts: Iterable[str]) -> DataFrame | None:
+        """Stored rows of the partitions named in ``parts`` by their dates.
 
         Only those folders are listed and read, so a run touching two days of a
         fact with years of days neither lists nor scans the rest.
         """
-        wanted = {f"{PARTITION_COLUMN}={p.isoformat()}" for p in parts if p is not None}
+        wanted = {f"{PARTITION_COLUMN}={p}" for p in parts}
         fs, root = self._fs(self.path(fact_id))
         if not wanted or not fs.exists(root):
             return None
@@ -150,15 +235,63 @@ class FactStore:
         schema = self._load_spec(fact_id)[1]
         return self.spark.read.schema(schema).option("basePath", self.path(fact_id)).parquet(*paths)
 
-    def read(self, fact_id: str) -> Fact:
-        df = self._read_files(fact_id)
+    def read(self, fact_id: str, parts: Iterable[str] | None = None) -> Fact:
+        """The stored fact, or only those of its partitions that are named by their dates."""
+        if parts is None:
+            df = self._read_files(fact_id)
+        else:
+            df = self._read_parts(fact_id, parts)
+            if df is None:
+                df = self.spark.createDataFrame([], self._load_spec(fact_id)[1])
         cols = [c for c in df.columns if c not in (PARTITION_COLUMN, RUN_ID, ROW_ID)]
         tail = [RUN_ID] + ([ROW_ID] if ROW_ID in df.columns else [])
         return Fact(df.select(*cols, *tail), self.spec(fact_id))
 
+    def read_written(self, fact_id: str, run_id: int) -> Fact:
+        """The partitions that a run wrote, with all their rows."""
+        return self.read(fact_id, self.partition_spans(fact_id, run_id))
+
     def run_delta(self, fact_id: str, run_id: int) -> DataFrame:
-        """Rows last written by run ``run_id`` (equality, not 'since')."""
-        return self.read(fact_id).df.where(F.col(RUN_ID) == F.lit(int(run_id)))
+        """Rows last written by run ``run_id`` (equality, not 'since'), read from the folders it wrote."""
+        return self.read_written(fact_id, run_id).df.where(F.col(RUN_ID) == F.lit(int(run_id)))
+
+    def read_groups(self, fact_id: str, run_id: int, date_expression) -> Fact:
+        """The partitions that can hold a row of a group that a run touched, groups being cut by a date.
+
+        Where the expression is no plain day, week, month, quarter or year of a column, that is all of them.
+        """
+        unit = grouping_unit(date_expression)
+        if unit is None:
+            return self.read(fact_id)
+        written = self.partition_spans(fact_id, run_id).values()
+        if any(unit[0] not in spans for spans in written):
+            return self.read(fact_id)
+        touched = {_whole_units(spans[unit[0]], unit[1]) for spans in written if spans[unit[0]]}
+        return self.read(fact_id, self._parts_where(fact_id, lambda spans: unit[0] not in spans or bool(spans[unit[0]]) and any(
+            first <= spans[unit[0]][1] and spans[unit[0]][0] <= last for first, last in touched)))
+
+    def _parts_where(self, fact_id: str, test: Callable[[Spans], bool]) -> list[str]:
+        return [part for part, spans in self.partition_spans(fact_id).items() if test(spans)]
+
+    def read_matches(self, target_id: str, source_id: str, run_id: int, conjunctions) -> tuple[Fact, Fact]:
+        """The partitions of a target that can match what a run wrote of a source, and those of the source that can match them.
+
+        The time comparisons among the predicates decide; others don't narrow the choice.
+        """
+        tests = comparisons(conjunctions)
+
+        def can_match(source: Spans, target: Spans) -> bool:
+            for t in tests:
+                if t.source.column in source and t.target.column in target:
+                    s, g = source[t.source.column], target[t.target.column]
+                    if s is None or g is None or not t.possible(s, g):
+                        return False
+            return True
+
+        new = list(self.partition_spans(source_id, run_id).values())
+        targets = {part: spans for part, spans in self.partition_spans(target_id).items() if any(can_match(s, spans) for s in new)}
+        sources = self._parts_where(source_id, lambda s: any(can_match(s, spans) for spans in targets.values()))
+        return self.read(target_id, targets), self.read(source_id, sources)
 
     # -- writing ----------------------------------------------------------------
     def _stage(self, df: DataFrame, fact_id: str) -> tuple[DataFrame, str]:
@@ -199,59 +332,101 @@ class FactStore:
         """Replace whole rows whose key is in ``fact``, insert new keys, keep the rest.
 
         Replaced rows lose columns that blends added earlier (they come back NULL).
-        Fails with :class:`KeyViolation` before writing when the key is NULL or
+        Fails with :class:`KeyViolation` before anything is visible when the key is NULL or
         repeated; when the rows were grouped by a subset of the key, repeats are
         impossible and only the NULL test runs. Columns the fact already has keep
-        their stored type, and a value that doesn't fit it fails before writing. A
-        fact that has row ids gives one to every new row. The rows are computed once,
-        into a staging folder.
+        their stored type, and a value that doesn't fit it fails before writing. In a fact
+        that has row ids, every row has one; the first load that asks for them gives one to
+        the rows already stored. The first load of a fact whose key can't repeat is written
+        once; others are computed once, into a staging folder, and merged from there.
         """
-        key = fact.key
         exists = self.exists(fact.id)
+        if row_ids and exists and ROW_ID not in self._load_spec(fact.id)[1].names:
+            self._number_stored_rows(fact.spec)
         stored = self._load_spec(fact.id)[1] if exists else StructType([])
         typed = evolve_to(stored, fact.df, stored.names)
         rows = stamp(typed, run_id).withColumn(PARTITION_COLUMN, self._part(fact.spec))
-        # The write into staging also counts NULL keys and gathers the touched partitions.
-        seen = Observation()
-        any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-        new, where = self._stage(rows.observe(seen, F.count_if(any_null).alias("nulls"),
-                                              F.collect_set(PARTITION_COLUMN).alias("parts")), fact.id)
+        if row_ids or ROW_ID in stored.names:
+            rows = rows.withColumn(ROW_ID, F.lit(self._next_row_id(fact.id)) + F.monotonically_increasing_id())
+        if not exists and (fact.key_is_unique_by_construction or not check_key):
+            self._first_load(fact, rows, run_id, check_key)
+        else:
+            self._merge(fact, rows, run_id, check_key)
+        return self.read(fact.id) if read_back else None
+
+    def _first_load(self, fact: Fact, rows: DataFrame, run_id: int, check_key: bool) -> None:
+        """Write the first rows of a fact straight into its folders; a NULL in the key fails the write."""
+        if check_key:
+            complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in fact.key])
+            named = F.concat(F.lit(f"{NULL_KEY}: "), F.to_json(F.struct(*fact.key)))
+            rows = rows.withColumn(PARTITION_COLUMN, F.when(complete, F.col(PARTITION_COLUMN)).otherwise(F.raise_error(named)))
+        try:
+            self._write_days(fact.spec, rows)
+        except PySparkException as err:
+            if NULL_KEY not in str(err):
+                raise
+            example = str(err).split(f"{NULL_KEY}: ", 1)[1].splitlines()[0]
+            raise KeyViolation(fact.id, fact.key, [example]) from err
+        measured = self._measure(self._read_files(fact.id), *self._top_id(rows))
+        self._note_spans(fact.id, run_id, self._spans_of(measured))
+        self._note_row_ids(fact.id, measured)
+
+    def _merge(self, fact: Fact, rows: DataFrame, run_id: int, check_key: bool) -> None:
+        """Stage the rows, check their key, and write the days they touch anew."""
+        key = fact.key
+        new, where = self._stage(rows, fact.id)
         try:
-            parts = seen.get["parts"]
+            any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
+            measured = self._measure(new, F.count_if(any_null).alias("nulls"), *self._top_id(new))
             if check_key:
-                bad = key_problems(new, key, proven_unique=True) if seen.get["nulls"] else []
+                bad = key_problems(new, key, proven_unique=True) if any(r["nulls"] for r in measured) else []
                 if not bad and not fact.key_is_unique_by_construction:
                     bad = key_problems(new, key)
                 if bad:
                     raise KeyViolation(fact.id, key, bad)
-            old = self._read_parts(fact.id, parts) if exists else None
-            if row_ids or ROW_ID in stored.names:
-                new = self._with_row_ids(new, self._read_files(fact.id) if exists else None)
+            written = self._spans_of(measured)
+            old = self._read_parts(fact.id, written) if self.exists(fact.id) else None
+            out = new
             if old is not None:
                 kept = old.join(new.select(*key), list(key), "left_anti").select(*old.columns)
                 out = kept.unionByName(new, allowMissingColumns=True)
-            else:
-                out = new
-            self._write_days(fact.spec, out)
+            self._note_spans(fact.id, run_id, written)
+            self._note_row_ids(fact.id, measured)
+            if written or not self.exists(fact.id):
+                self._write_days(fact.spec, out)
         finally:
             self._drop_staging(where)
-        return self.read(fact.id) if read_back else None
 
-    def _with_row_ids(self, new: DataFrame, old: DataFrame | None) -> DataFrame:
-        """Unique surrogate ids above every stored one (assign_row_id)."""
-        base = 0
-        if old is not None and ROW_ID in old.columns:
-            top = old.agg(F.max(ROW_ID)).first()[0]
-            base = 0 if top is None else int(top) + 1
-        return new.withColumn(ROW_ID, F.lit(base) + F.monotonically_increasing_id())
+    # -- row ids ------------------------------------------------------------------
+    @staticmethod
+    def _top_id(rows: DataFrame) -> list[Column]:
+        return [F.max(ROW_ID).alias("top_id")] if ROW_ID in rows.columns else []
+
+    def _next_row_id(self, fact_id: str) -> int:
+        return int(self._read_text(f"{self.root}/_row_ids/{fact_id}") or 0)
+
+    def _note_row_ids(self, fact_id: str, measured: list) -> None:
+        """Keep the next free row id beside the fact, so that no load has to look for the highest one."""
+        if measured and "top_id" in measured[0]:
+            top = max(r["top_id"] for r in measured)
+            self._write_text(f"{self.root}/_row_ids/{fact_id}", str(max(self._next_row_id(fact_id), top + 1)))
+
+    def _number_stored_rows(self, spec: FactSpec) -> None:
+        """Give a row id to every row of a fact that was stored without ids (assign_row_id)."""
+        self._write_days(spec, self._read_files(spec.id).withColumn(ROW_ID, F.monotonically_increasing_id()))
+        self._note_row_ids(spec.id, self._read_files(spec.id).agg(F.max(ROW_ID).alias("top_id")).where("top_id is not null").collect())
 
-    def replace(self, fact: Fact, run_id: int) -> Fact:
+    def replace(self, fact: Fact, run_id: int, changed: Iterable[str] = ()) -> Fact:
         """Rewrite every row of a fact (a window step restamps the whole fact).
 
         The new rows may be computed from the stored ones: the rewrite is one job
         that reads the old files and swaps in the new days only when it commits.
+        ``changed`` names the columns with new values; the others keep theirs.
         """
         out = stamp(fact.df, run_id).withColumn(PARTITION_COLUMN, self._part(fact.spec))
+        changed = set(changed)
+        self._note_spans(fact.id, run_id, {part: {c: days for c, days in spans.items() if c not in changed}
+                                           for part, spans in self.partition_spans(fact.id).items()})
         self._write_days(fact.spec, out)
         return self.read(fact.id)
 
@@ -268,12 +443,16 @@ class FactStore:
         patch = evolve_to(stored_schema, patch.select(*key, *columns), columns)
         staged, where = self._stage(patch.withColumn("_matched", F.lit(True)), f"{fact_id}-patch")
         try:
-            parts = [r[0] for r in staged.select(self._part(spec)).distinct().collect()]
-            touched = self._read_parts(fact_id, parts)
+            measured = self._spans_of(self._measure(staged.withColumn(PARTITION_COLUMN, self._part(spec))))
+            touched = self._read_parts(fact_id, measured)
             if touched is None:
                 self.save_spec(spec, StructType(stored_schema.fields + [
                     f for f in staged.schema.fields if f.name in columns and f.name not in stored_schema.names]))
                 return self.read(fact_id)
+            # The rows that this run now owns also keep what the partition holds in its other columns.
+            known = self.partition_spans(fact_id)
+            self._note_spans(fact_id, run_id, {part: {**known[part], **{c: days for c, days in spans.items() if c in columns}}
+                                               for part, spans in measured.items() if part in known})
             stored = touched
             joined = touched.alias("o").join(staged.alias("p"), key, "left")
             matched = F.col("p._matched").isNotNull()
