@@ -150,7 +150,10 @@ def _check_items(name: str, kind: str, ing: dict) -> None:
 
 @dataclass
 class RunContext:
-    """What every recipe of one run shares: the store, raw tables, run id and window."""
+    """What every recipe of one run shares: the store, raw tables, run id and window.
+
+    ``full`` drops the restriction to what this run loaded; ``row_ids`` gives collected rows a row id.
+    """
 
     store: FactStore
     tables: Callable[[str], DataFrame]
@@ -158,6 +161,7 @@ class RunContext:
     start: str | None = None
     end: str | None = None
     full: bool = False
+    row_ids: bool = False
     written: list[str] = field(default_factory=list)
 
 
@@ -178,7 +182,7 @@ def run_recipe(recipe: dict, ctx: RunContext) -> Fact:
             (ing.get("expression_extract_outer") or {}).get("expression_list", ()),
             ing.get("filter_conjunctions", ()), ing.get("incremental_update_on"),
             ctx.start, ctx.end, ing.get("deduplication"), ing.get("coarsening"))
-        out = store.upsert(fact, run_id)
+        out = store.upsert(fact, run_id, row_ids=ctx.row_ids)
     elif kind == "collect_union":
         spec = FactSpec.of(target["id"], target["entity"], target["date"], target.get("expire"))
         branches = [(store.read(b["source_fact"]) if ctx.full else store.read_written(b["source_fact"], run_id),
