@@ -194,7 +194,7 @@ def run_recipe(recipe: dict, ctx: RunContext) -> Fact:
         source = recipe["source_fact"]
         # Where every source row is of this run, every match is one of this run.
         full = ctx.full or store.runs(source) <= {run_id}
-        t, s = (store.read(target), store.read(source)) if full else store.read_matches(target, source, run_id, ing["conjunctions"])
+        t, s = (store.read(target), store.read(source)) if full else store.read_matches(target, source, [run_id], ing["conjunctions"])
         patch, cols = blend_join(
             t, s, ing["conjunctions"], ing.get("match_preferences", ()), ing.get("matched_expressions", ()),
             ing.get("from_source_to_target_mapping"), ing.get("at_target_choose_sources"),
@@ -212,7 +212,7 @@ def run_recipe(recipe: dict, ctx: RunContext) -> Fact:
     return out
 
 
-def collect_rows(recipe: dict, tables: Callable[[str], DataFrame], run_id: int = 1,
+def collect_rows(recipe: dict, tables: Callable[[str], DataFrame], run_id: int | None = 1,
                  start: str | None = None, end: str | None = None) -> Fact:
     """The stamped rows a collect_fact recipe would upsert, without writing them."""
     validate(recipe)
@@ -234,7 +234,8 @@ def rollup_rows(recipe: dict, store: FactStore, run_id: int, full: bool = False)
     ing, target = recipe["ingredients"], recipe["target_fact"]
     spec = FactSpec.of(target["id"], ing["entity"], (ing.get("date_alias") or target["date"]),
                        ing.get("expire_alias"))
-    source = store.read(ing["source_fact"]) if full else store.read_groups(ing["source_fact"], run_id, ing["date_expression"])
+    source = store.read(ing["source_fact"]) if full else store.read_groups(
+        ing["source_fact"], store.partition_spans(ing["source_fact"], run_id), ing["date_expression"])
     return chop_rollup(source, spec, ing["entity"], ing["date_expression"],
                        ing.get("date_alias"), ing["aggregations"], ing.get("expire_expression"),
                        ing.get("expire_alias"), ing.get("having_filter", ()),

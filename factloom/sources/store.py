@@ -62,9 +62,9 @@ def _whole_units(days: tuple[int, int], unit: str) -> tuple[int, int]:
     return (first - dt.date(1970, 1, 1)).days, (last - dt.date(1970, 1, 1)).days
 
 
-def stamp(df: DataFrame, run_id: int) -> DataFrame:
-    """Set the run id on every row (write_fact's stamp)."""
-    return df.withColumn(RUN_ID, F.lit(int(run_id)).cast("bigint"))
+def stamp(df: DataFrame, run_id: int | None) -> DataFrame:
+    """Set the run id on every row (write_fact's stamp); with None, rows keep the one they carry."""
+    return df if run_id is None else df.withColumn(RUN_ID, F.lit(int(run_id)).cast("bigint"))
 
 
 def key_problems(df: DataFrame, key: tuple[str, ...], proven_unique: bool = False,
@@ -123,13 +123,13 @@ class FactStore:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
-    def _write_text(self, path: str, text: str) -> None:
+    def write_text(self, path: str, text: str) -> None:
         fs, hpath = self._fs(path)
         out = fs.create(hpath, True)
         out.write(bytearray(text, "utf-8"))
         out.close()
 
-    def _read_text(self, path: str) -> str | None:
+    def read_text(self, path: str) -> str | None:
         fs, hpath = self._fs(path)
         if not fs.exists(hpath):
             return None
@@ -151,12 +151,12 @@ class FactStore:
         grain = "month" if spec.id in self.month_partitioned else "day"
         text = json.dumps({"id": spec.id, "entity": list(spec.entity), "date": spec.date,
                            "expire": spec.expire, "grain": grain, "schema": json.loads(schema.json())})
-        self._write_text(self._spec_path(spec.id), text)
+        self.write_text(self._spec_path(spec.id), text)
         self._specs[spec.id] = (spec, schema)
 
     def _load_spec(self, fact_id: str) -> tuple[FactSpec, StructType]:
         if fact_id not in self._specs:
-            text = self._read_text(self._spec_path(fact_id))
+            text = self.read_text(self._spec_path(fact_id))
             if text is None:
                 raise KeyError(f"unknown fact {fact_id!r}")
             d = json.loads(text)
@@ -175,7 +175,7 @@ class FactStore:
 
     def partition_spans(self, fact_id: str, run_id: int | None = None) -> PartSpans:
         """The partitions of a fact, or those that a run wrote, with the days that their date columns span."""
-        text = self._read_text(self._spans_path(fact_id, run_id))
+        text = self.read_text(self._spans_path(fact_id, run_id))
         return json.loads(text) if text else {}
 
     def runs(self, fact_id: str) -> set[int]:
@@ -186,22 +186,27 @@ class FactStore:
         names = [st.getPath().getName() for st in fs.listStatus(folder)]
         return {int(n.removeprefix("run-")) for n in names if n.startswith("run-")}
 
-    def _note_spans(self, fact_id: str, run_id: int, written: PartSpans) -> None:
-        """Add the rows that a run is about to write to the table of partitions."""
-        for run in (None, run_id):
+    def _note_spans(self, fact_id: str, run_ids: Iterable[int], written: PartSpans) -> None:
+        """Add the rows that runs are about to write to the table of partitions."""
+        for run in (None, *run_ids):
             known = self.partition_spans(fact_id, run)
             for part, spans in written.items():
                 known[part] = _widened(known[part], spans) if part in known else spans
-            self._write_text(self._spans_path(fact_id, run), json.dumps(known))
+            self.write_text(self._spans_path(fact_id, run), json.dumps(known))
 
     @staticmethod
     def _measure(rows: DataFrame, *more: Column) -> list:
-        """One row for each partition: the days that each date column spans, and further aggregates."""
+        """One row for each partition: the days that each date column spans, the runs, and further aggregates."""
         dated = [f.name for f in rows.schema.fields if f.name != PARTITION_COLUMN
                  and isinstance(f.dataType, (DateType, TimestampType, TimestampNTZType))]
         ends = [F.unix_date(F.to_date(end(c))) for c in dated for end in (F.min, F.max)]
         spans = F.create_map(*[x for i, c in enumerate(dated) for x in (F.lit(c), F.array(ends[2 * i], ends[2 * i + 1]))])
-        return rows.groupBy(PARTITION_COLUMN).agg(spans.alias("spans"), *more).collect()
+        runs = [F.collect_set(RUN_ID).alias("runs")] if RUN_ID in rows.columns else []
+        return rows.groupBy(PARTITION_COLUMN).agg(spans.alias("spans"), *runs, *more).collect()
+
+    def _note_loaded(self, fact_id: str, measured: list) -> None:
+        """Note where the rows of each run go. Several runs are noted together: their folders, not their own days."""
+        self._note_spans(fact_id, sorted({n for r in measured for n in r["runs"]}), self._spans_of(measured))
 
     @staticmethod
     def _spans_of(measured: list) -> PartSpans:
@@ -255,26 +260,30 @@ class FactStore:
         """Rows last written by run ``run_id`` (equality, not 'since'), read from the folders it wrote."""
         return self.read_written(fact_id, run_id).df.where(F.col(RUN_ID) == F.lit(int(run_id)))
 
-    def read_groups(self, fact_id: str, run_id: int, date_expression) -> Fact:
-        """The partitions that can hold a row of a group that a run touched, groups being cut by a date.
+    def read_groups(self, fact_id: str, written: PartSpans, date_expression) -> Fact:
+        """The partitions that can hold a row of a group with written rows, groups being cut by a date.
 
-        Where the expression is no plain day, week, month, quarter or year of a column, that is all of them.
+        ``written`` tells what was written, see :meth:`partition_spans`. Where the expression is no
+        plain day, week, month, quarter or year of a column, that is all partitions.
         """
         unit = grouping_unit(date_expression)
         if unit is None:
             return self.read(fact_id)
-        written = self.partition_spans(fact_id, run_id).values()
-        if any(unit[0] not in spans for spans in written):
+        if any(unit[0] not in spans for spans in written.values()):
             return self.read(fact_id)
-        touched = {_whole_units(spans[unit[0]], unit[1]) for spans in written if spans[unit[0]]}
+        touched = {_whole_units(spans[unit[0]], unit[1]) for spans in written.values() if spans[unit[0]]}
         return self.read(fact_id, self._parts_where(fact_id, lambda spans: unit[0] not in spans or bool(spans[unit[0]]) and any(
             first <= spans[unit[0]][1] and spans[unit[0]][0] <= last for first, last in touched)))
 
     def _parts_where(self, fact_id: str, test: Callable[[Spans], bool]) -> list[str]:
         return [part for part, spans in self.partition_spans(fact_id).items() if test(spans)]
 
-    def read_matches(self, target_id: str, source_id: str, run_id: int, conjunctions) -> tuple[Fact, Fact]:
-        """The partitions of a target that can match what a run wrote of a source, and those of the source that can match them.
+    def spans_of(self, fact: Fact) -> PartSpans:
+        """Where the rows of a fact would be stored, with the days that their date columns span."""
+        return self._spans_of(self._measure(fact.df.withColumn(PARTITION_COLUMN, self._part(fact.spec))))
+
+    def read_matches(self, target_id: str, source_id: str, run_ids: Iterable[int], conjunctions) -> tuple[Fact, Fact]:
+        """The partitions of a target that can match what runs wrote of a source, and those of the source that can match them.
 
         The time comparisons among the predicates decide; others don't narrow the choice.
         """
@@ -288,7 +297,7 @@ class FactStore:
                         return False
             return True
 
-        new = list(self.partition_spans(source_id, run_id).values())
+        new = [spans for run_id in run_ids for spans in self.partition_spans(source_id, run_id).values()]
         targets = {part: spans for part, spans in self.partition_spans(target_id).items() if any(can_match(s, spans) for s in new)}
         sources = self._parts_where(source_id, lambda s: any(can_match(s, spans) for spans in targets.values()))
         return self.read(target_id, targets), self.read(source_id, sources)
@@ -327,7 +336,7 @@ class FactStore:
         day = F.to_date(F.col(spec.date))
         return F.trunc(day, "MM") if spec.id in self.month_partitioned else day
 
-    def upsert(self, fact: Fact, run_id: int, check_key: bool = True,
+    def upsert(self, fact: Fact, run_id: int | None, check_key: bool = True,
                row_ids: bool = False, read_back: bool = True) -> Fact | None:
         """Replace whole rows whose key is in ``fact``, insert new keys, keep the rest.
 
@@ -337,8 +346,7 @@ class FactStore:
         impossible and only the NULL test runs. Columns the fact already has keep
         their stored type, and a value that doesn't fit it fails before writing. In a fact
         that has row ids, every row has one; the first load that asks for them gives one to
-        the rows already stored. The first load of a fact whose key can't repeat is written
-        once; others are computed once, into a staging folder, and merged from there.
+        the rows already stored. With ``run_id`` None the rows carry the ids of several runs.
         """
         exists = self.exists(fact.id)
         if row_ids and exists and ROW_ID not in self._load_spec(fact.id)[1].names:
@@ -349,12 +357,12 @@ class FactStore:
         if row_ids or ROW_ID in stored.names:
             rows = rows.withColumn(ROW_ID, F.lit(self._next_row_id(fact.id)) + F.monotonically_increasing_id())
         if not exists and (fact.key_is_unique_by_construction or not check_key):
-            self._first_load(fact, rows, run_id, check_key)
+            self._first_load(fact, rows, check_key)
         else:
-            self._merge(fact, rows, run_id, check_key)
+            self._merge(fact, rows, check_key)
         return self.read(fact.id) if read_back else None
 
-    def _first_load(self, fact: Fact, rows: DataFrame, run_id: int, check_key: bool) -> None:
+    def _first_load(self, fact: Fact, rows: DataFrame, check_key: bool) -> None:
         """Write the first rows of a fact straight into its folders; a NULL in the key fails the write."""
         if check_key:
             complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in fact.key])
@@ -368,13 +376,17 @@ class FactStore:
             example = str(err).split(f"{NULL_KEY}: ", 1)[1].splitlines()[0]
             raise KeyViolation(fact.id, fact.key, [example]) from err
         measured = self._measure(self._read_files(fact.id), *self._top_id(rows))
-        self._note_spans(fact.id, run_id, self._spans_of(measured))
+        self._note_loaded(fact.id, measured)
         self._note_row_ids(fact.id, measured)
 
-    def _merge(self, fact: Fact, rows: DataFrame, run_id: int, check_key: bool) -> None:
-        """Stage the rows, check their key, and write the days they touch anew."""
+    def _merge(self, fact: Fact, rows: DataFrame, check_key: bool) -> None:
+        """Check the key of the rows, and write the days they touch anew.
+
+        The rows are computed once and kept by the executors meanwhile; what a lost one held is
+        computed again.
+        """
         key = fact.key
-        new, where = self._stage(rows, fact.id)
+        new = rows.persist()
         try:
             any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
             measured = self._measure(new, F.count_if(any_null).alias("nulls"), *self._top_id(new))
@@ -390,12 +402,12 @@ class FactStore:
             if old is not None:
                 kept = old.join(new.select(*key), list(key), "left_anti").select(*old.columns)
                 out = kept.unionByName(new, allowMissingColumns=True)
-            self._note_spans(fact.id, run_id, written)
+            self._note_loaded(fact.id, measured)
             self._note_row_ids(fact.id, measured)
             if written or not self.exists(fact.id):
                 self._write_days(fact.spec, out)
         finally:
-            self._drop_staging(where)
+            new.unpersist()
 
     # -- row ids ------------------------------------------------------------------
     @staticmethod
@@ -403,13 +415,13 @@ class FactStore:
         return [F.max(ROW_ID).alias("top_id")] if ROW_ID in rows.columns else []
 
     def _next_row_id(self, fact_id: str) -> int:
-        return int(self._read_text(f"{self.root}/_row_ids/{fact_id}") or 0)
+        return int(self.read_text(f"{self.root}/_row_ids/{fact_id}") or 0)
 
     def _note_row_ids(self, fact_id: str, measured: list) -> None:
         """Keep the next free row id beside the fact, so that no load has to look for the highest one."""
         if measured and "top_id" in measured[0]:
             top = max(r["top_id"] for r in measured)
-            self._write_text(f"{self.root}/_row_ids/{fact_id}", str(max(self._next_row_id(fact_id), top + 1)))
+            self.write_text(f"{self.root}/_row_ids/{fact_id}", str(max(self._next_row_id(fact_id), top + 1)))
 
     def _number_stored_rows(self, spec: FactSpec) -> None:
         """Give a row id to every row of a fact that was stored without ids (assign_row_id)."""
@@ -425,7 +437,7 @@ class FactStore:
         """
         out = stamp(fact.df, run_id).withColumn(PARTITION_COLUMN, self._part(fact.spec))
         changed = set(changed)
-        self._note_spans(fact.id, run_id, {part: {c: days for c, days in spans.items() if c not in changed}
+        self._note_spans(fact.id, [run_id], {part: {c: days for c, days in spans.items() if c not in changed}
                                            for part, spans in self.partition_spans(fact.id).items()})
         self._write_days(fact.spec, out)
         return self.read(fact.id)
@@ -451,7 +463,7 @@ class FactStore:
                 return self.read(fact_id)
             # The rows that this run now owns also keep what the partition holds in its other columns.
             known = self.partition_spans(fact_id)
-            self._note_spans(fact_id, run_id, {part: {**known[part], **{c: days for c, days in spans.items() if c in columns}}
+            self._note_spans(fact_id, [run_id], {part: {**known[part], **{c: days for c, days in spans.items() if c in columns}}
                                                for part, spans in measured.items() if part in known})
             stored = touched
             joined = touched.alias("o").join(staged.alias("p"), key, "left")
