@@ -221,7 +221,7 @@ class FactStore:
         added a column read it as NULL without a footer scan of every file.
         """
         schema = self._load_spec(fact_id)[1]
-        return self.spark.read.schema(schema).parquet(self.path(fact_id))
+        return self.spark.read.schema(schema).parquet(self.path(fact_id)).where(F.col(RUN_ID).isNotNull())
 
     def _read_parts(self, fact_id: str, parts: Iterable[str]) -> DataFrame | None:
         """Stored rows of the partitions named in ``parts`` by their dates.
@@ -238,7 +238,7 @@ class FactStore:
         if not paths:
             return None
         schema = self._load_spec(fact_id)[1]
-        return self.spark.read.schema(schema).option("basePath", self.path(fact_id)).parquet(*paths)
+        return self.spark.read.schema(schema).option("basePath", self.path(fact_id)).parquet(*paths).where(F.col(RUN_ID).isNotNull())
 
     def read(self, fact_id: str, parts: Iterable[str] | None = None) -> Fact:
         """The stored fact, or only those of its partitions that are named by their dates."""
@@ -337,7 +337,7 @@ class FactStore:
         return F.trunc(day, "MM") if spec.id in self.month_partitioned else day
 
     def upsert(self, fact: Fact, run_id: int | None, check_key: bool = True,
-               row_ids: bool = False, read_back: bool = True) -> Fact | None:
+               row_ids: bool = False, read_back: bool = True, moved_from: DataFrame | None = None) -> Fact | None:
         """Replace whole rows whose key is in ``fact``, insert new keys, keep the rest.
 
         Replaced rows lose columns that blends added earlier (they come back NULL).
@@ -347,6 +347,8 @@ class FactStore:
         their stored type, and a value that doesn't fit it fails before writing. In a fact
         that has row ids, every row has one; the first load that asks for them gives one to
         the rows already stored. With ``run_id`` None the rows carry the ids of several runs.
+        ``moved_from`` holds keys of stored rows that go without a replacement, such as the old
+        places of rows whose date has changed.
         """
         exists = self.exists(fact.id)
         if row_ids and exists and ROW_ID not in self._load_spec(fact.id)[1].names:
@@ -359,7 +361,7 @@ class FactStore:
         if not exists and (fact.key_is_unique_by_construction or not check_key):
             self._first_load(fact, rows, check_key)
         else:
-            self._merge(fact, rows, check_key)
+            self._merge(fact, rows, check_key, moved_from)
         return self.read(fact.id) if read_back else None
 
     def _first_load(self, fact: Fact, rows: DataFrame, check_key: bool) -> None:
@@ -379,7 +381,7 @@ class FactStore:
         self._note_loaded(fact.id, measured)
         self._note_row_ids(fact.id, measured)
 
-    def _merge(self, fact: Fact, rows: DataFrame, check_key: bool) -> None:
+    def _merge(self, fact: Fact, rows: DataFrame, check_key: bool, moved_from: DataFrame | None) -> None:
         """Check the key of the rows, and write the days they touch anew.
 
         The rows are computed once and kept by the executors meanwhile; what a lost one held is
@@ -397,14 +399,21 @@ class FactStore:
                 if bad:
                     raise KeyViolation(fact.id, key, bad)
             written = self._spans_of(measured)
-            old = self._read_parts(fact.id, written) if self.exists(fact.id) else None
+            replaced, left = new.select(*key), []
+            if moved_from is not None:
+                replaced = replaced.union(moved_from.select(*key))
+                left = [r[0] for r in moved_from.select(self._part(fact.spec)).distinct().collect() if r[0]]
+            old = self._read_parts(fact.id, {*written, *(day.isoformat() for day in left)}) if self.exists(fact.id) else None
             out = new
             if old is not None:
-                kept = old.join(new.select(*key), list(key), "left_anti").select(*old.columns)
+                kept = old.join(replaced, list(key), "left_anti").select(*old.columns)
                 out = kept.unionByName(new, allowMissingColumns=True)
+            if left:
+                # A folder is only written anew if it gets a row; one without a run, which readers skip, stands for none.
+                out = out.unionByName(self.spark.createDataFrame([(day,) for day in left], f"{PARTITION_COLUMN} date"), allowMissingColumns=True)
             self._note_loaded(fact.id, measured)
             self._note_row_ids(fact.id, measured)
-            if written or not self.exists(fact.id):
+            if written or left or not self.exists(fact.id):
                 self._write_days(fact.spec, out)
         finally:
             new.unpersist()
