@@ -38,6 +38,8 @@ def blend_window(target: Fact, window_expression_list) -> Fact:
     base_cols = list(df.columns)
     out = df
     pending: dict[str, object] = {}
+    # Neighbours in the same order are found in one pass, next and previous ones together.
+    passes: dict[tuple, dict[str, str]] = {}
     for entry in window_expression_list:
         structured = "function" in entry
         unknown = set(entry) - (NEIGHBOUR_FIELDS if structured else TEXT_FIELDS)
@@ -49,13 +51,14 @@ def blend_window(target: Fact, window_expression_list) -> Fact:
             fn = entry["function"].lower()
             if fn not in ("lead", "lag"):
                 raise ValueError(f"unknown neighbour function {fn!r}")
-            kw = {"lead_alias": tmp} if fn == "lead" else {"lag_alias": tmp}
-            out = neighbours(out, entry["partition_by"], entry["order_by"], entry["expression"],
-                             bucket_seconds=int(entry.get("bucket_seconds", 3600)), **kw)
+            ways = passes.setdefault((str(entry["partition_by"]), str(entry["order_by"]), entry["expression"], int(entry.get("bucket_seconds", 3600))), {})
+            tmp = ways.setdefault(f"{fn}_alias", tmp)
             pending[alias] = _finish(F.col(tmp), entry, df, alias)
         else:
             out = out.withColumn(tmp, as_expr(entry["expression"]))
             pending[alias] = _finish(F.col(tmp), entry, df, alias)
+    for (partition_by, order_by, value, seconds), ways in passes.items():
+        out = neighbours(out, partition_by, order_by, value, bucket_seconds=seconds, **ways)
     kept = [F.col(c) for c in base_cols if c not in pending]
     new_names = [a for a in pending if a not in base_cols]
     result = out.select(*kept, *pending.values())

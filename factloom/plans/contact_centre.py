@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from factloom.fact import Fact
 from factloom.operators.blend_join import blend_join
 from factloom.operators.blend_window import blend_window
+from factloom.plans.recipe_graph import run_by_dependency
 from factloom.plans.recipes import (
-    RunContext, collect_rows, load_packaged, packaged, run_directory, run_recipe,
+    RunContext, collect_rows, load_directory, load_packaged, packaged, run_directory, run_recipe,
 )
 from factloom.session import fresh_folder
 from factloom.sources.raw import RawTables
@@ -126,10 +127,10 @@ def crm_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def enriched_calls(ctx: RunContext) -> Fact:
-    """Collect the four facts, then add neighbour calls, dispositions and outcomes to calls."""
-    for file in (CALLS, DISPOSITIONS, OUTCOMES, CRM, NEIGHBOURS, BLEND_DISPOSITIONS):
-        step(ctx, file)
-    return step(ctx, BLEND_OUTCOMES)
+    """Collect the four facts, then add neighbour calls, dispositions and outcomes to calls in one write."""
+    run_by_dependency([load_packaged(RECIPES, file) for file in (
+        CALLS, DISPOSITIONS, OUTCOMES, CRM, NEIGHBOURS, BLEND_DISPOSITIONS, BLEND_OUTCOMES)], ctx)
+    return ctx.store.read("calls")
 
 
 ENRICHED_COLUMNS = CALL_COLUMNS + [
@@ -152,6 +153,16 @@ def agent_daily_flow(spark: SparkSession, raw_dir: str) -> DataFrame:
     return select(step(ctx, ROLLUP_AGENT), AGENT_CALLS_COLUMNS)
 
 
+def agent_outcomes_flow(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The agent-by-day rollup with credited amounts, from recipes listed in no useful order.
+
+    The rollup comes first and the raw tables last; what each recipe reads and writes puts them right.
+    """
+    recipes = [r for name, r in reversed(load_directory(packaged(RECIPES))) if name != ROLLUP_AGENT]
+    ctx = run_by_dependency([load_packaged("agent_outcomes", "rollup_agent_outcomes.json"), *recipes], context(spark, raw_dir))
+    return select(ctx.store.read("agent_calls"), [*AGENT_CALLS_COLUMNS, "sum_outcome_amount"])
+
+
 def recipe_directory_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Run the packaged recipe folder in file-name order; one report row per fact written."""
     return run_directory(spark, packaged(RECIPES), context(spark, raw_dir))
@@ -275,6 +286,14 @@ select agent_id, cast(time_call_start as date) as date_call,
 from ({ENRICHED_CALLS_SQL}) group by 1, 2
 """
 
+AGENT_OUTCOMES_SQL = f"""
+select agent_id, cast(time_call_start as date) as date_call,
+       sum(flg_k_disp_made)::bigint as flg_k_disp_made, sum(flg_m_disp_made)::bigint as flg_m_disp_made,
+       sum(flg_a_disp_made)::bigint as flg_a_disp_made, count(*)::bigint as cnt_calls,
+       cast(sum(sum_outcome_amount) as decimal(38,2)) as sum_outcome_amount, 1::bigint as run_id
+from ({ENRICHED_CALLS_SQL}) group by 1, 2
+"""
+
 RECIPE_DIRECTORY_REPORT_SQL = f"""
 select 'calls' as fact_id, count(*)::bigint as record_count, 1::bigint as max_run_id from ({CALLS_FACT_SQL})
 union all select 'dispositions', count(*), 1 from ({DISPOSITIONS_FACT_SQL})

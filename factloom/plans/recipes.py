@@ -191,14 +191,7 @@ def run_recipe(recipe: dict, ctx: RunContext) -> Fact:
                              ing.get("deduplicate"), run_id, ctx.full)
         out = store.upsert(fact, run_id)
     elif kind == "blend_join":
-        source = recipe["source_fact"]
-        # Where every source row is of this run, every match is one of this run.
-        full = ctx.full or store.runs(source) <= {run_id}
-        t, s = (store.read(target), store.read(source)) if full else store.read_matches(target, source, [run_id], ing["conjunctions"])
-        patch, cols = blend_join(
-            t, s, ing["conjunctions"], ing.get("match_preferences", ()), ing.get("matched_expressions", ()),
-            ing.get("from_source_to_target_mapping"), ing.get("at_target_choose_sources"),
-            ing.get("target_collapse_aggregations", ()), run_id, full)
+        patch, cols = blend_rows(recipe, ctx)
         out = store.patch(target, patch, cols, run_id)
     elif kind == "blend_window":
         fact = blend_window(store.read(target), ing["window_expression_list"])
@@ -212,6 +205,19 @@ def run_recipe(recipe: dict, ctx: RunContext) -> Fact:
     return out
 
 
+def blend_rows(recipe: dict, ctx: RunContext) -> tuple[DataFrame, list[str]]:
+    """The patch that a blend_join recipe would write in this run, and its columns, without writing it."""
+    store, run_id, ing, target = ctx.store, ctx.run_id, recipe["ingredients"], recipe["target_fact"]
+    source = recipe["source_fact"]
+    # Where every source row is of this run, every match is one of this run.
+    full = ctx.full or store.runs(source) <= {run_id}
+    t, s = (store.read(target), store.read(source)) if full else store.read_matches(target, source, [run_id], ing["conjunctions"])
+    return blend_join(
+        t, s, ing["conjunctions"], ing.get("match_preferences", ()), ing.get("matched_expressions", ()),
+        ing.get("from_source_to_target_mapping"), ing.get("at_target_choose_sources"),
+        ing.get("target_collapse_aggregations", ()), run_id, full)
+
+
 def collect_rows(recipe: dict, tables: Callable[[str], DataFrame], run_id: int | None = 1,
                  start: str | None = None, end: str | None = None) -> Fact:
     """The stamped rows a collect_fact recipe would upsert, without writing them."""

@@ -5,15 +5,19 @@ from __future__ import annotations
 import copy
 import json
 import os
+import random
 import tempfile
 
 import pytest
 
 from factloom.plans import contact_centre as cc
-from factloom.plans.recipes import RecipeError, RunContext, load_directory, load_packaged, packaged, run_directory, validate
+from factloom.plans.recipe_graph import order_recipes
+from factloom.plans.recipes import RecipeError, RunContext, fact_id_of, load_directory, load_packaged, packaged, run_directory, validate
 from factloom.session import fresh_folder
 from factloom.sources.raw import RawTables
 from factloom.sources.store import FactStore
+from tests.compare import assert_same
+from tests.conftest import oracle
 
 
 def test_packaged_recipes_are_valid():
@@ -55,3 +59,25 @@ def test_bad_recipe_fails_directory_before_any_write(spark, small_dir):
     with pytest.raises(ValueError):
         run_directory(spark, folder, RunContext(store, RawTables(spark, small_dir), 1))
     assert not store.exists("calls")
+
+
+def test_recipes_are_ordered_by_their_facts():
+    recipes = [r for _, r in load_directory(packaged(cc.RECIPES))]
+    random.Random(1).shuffle(recipes)
+    order = [(fact_id_of((makers or blends)[0]), len(blends)) for makers, blends in order_recipes(recipes)]
+    assert [f for f, _ in order][-2:] == ["calls", "agent_calls"] and dict(order)["calls"] == 3
+    assert order == [(fact_id_of((m or b)[0]), len(b)) for m, b in order_recipes(reversed(recipes))]
+
+
+def test_circular_recipes_and_missing_facts_are_refused():
+    recipes = [r for _, r in load_directory(packaged(cc.RECIPES))]
+    with pytest.raises(RecipeError, match="neither stored nor made"):
+        order_recipes([r for r in recipes if fact_id_of(r) != "outcomes"])
+    back = copy.deepcopy(load_packaged(cc.RECIPES, cc.BLEND_OUTCOMES))
+    back["target_fact"], back["source_fact"] = "outcomes", "calls"
+    with pytest.raises(RecipeError, match="circular"):
+        order_recipes([*recipes, back])
+
+
+def test_whole_run_from_unordered_recipes(spark, small_dir):
+    assert_same(cc.agent_outcomes_flow(spark, small_dir), oracle(small_dir), cc.AGENT_OUTCOMES_SQL)
