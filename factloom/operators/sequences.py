@@ -110,3 +110,37 @@ def running_totals(df: DataFrame, partition_by, order_by, values: dict[str, tupl
             # greatest/least skip NULLs, matching max/min over the combined frame
             out.append((F.greatest(pre, inb) if fn == "max" else F.least(pre, inb)).alias(k))
     return j.select(*[F.col(c) for c in df.columns], *out)
+
+
+def ranks_and_totals(df: DataFrame, partition_by, order_by: list[Column], ties: list[Column], value: str,
+                     rank: str, so_far: str, whole: str) -> DataFrame:
+    """Rank the rows of each partition key and accumulate ``value`` along them, over many tasks for one key.
+
+    Adds ``rank`` (with gaps, rows equal in ``order_by`` share one), ``so_far`` (the running sum of
+    ``value``, rows in order of ``order_by`` and then ``ties``, which must leave no two rows equal) and
+    ``whole`` (the sum over the key). All rows are sorted into ranges of about equal size, wherever
+    keys begin and end; each range is ranked by itself, and the counts and sums of the ranges before
+    it are added. NULLs come first.
+    """
+    parts = list(split_names(partition_by))
+    columns = df.columns
+    ordered = df.withColumns({"_order": F.struct(*order_by), "_tie": F.struct(*ties)})
+    # Ranges are written down: which rows a range holds must not change between the two passes over them.
+    ranges = (ordered.repartitionByRange(*parts, "_order", "_tie").withColumn("_range", F.spark_partition_id()).checkpoint())
+    inside = Window.partitionBy("_range", *parts)
+    along = inside.orderBy("_order", "_tie").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = ranges.withColumns({"_rank": F.rank().over(inside.orderBy("_order")), "_sum": F.sum(value).over(along)})
+
+    totals = ranges.groupBy(*parts, "_range").agg(F.count("*").alias("_n"), F.sum(value).alias("_total"), F.max("_order").alias("_last"))
+    # Rows equal to the last ones of a range may have begun in it, and go on in the next ranges.
+    lasting = ranges.join(totals.select(*parts, "_range", "_last"), [*parts, "_range"]).where("_order = _last").groupBy(*parts, "_range").agg(F.count("*").alias("_equal"))
+    key = Window.partitionBy(*parts)
+    before = key.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.join(lasting, [*parts, "_range"]).withColumns({
+        "_before": F.coalesce(F.sum("_n").over(before), F.lit(0)), "_carried": F.coalesce(F.sum("_total").over(before), F.lit(0)), "_whole": F.sum("_total").over(key)})
+    begun = F.min(F.col("_before") + F.col("_n") - F.col("_equal") + 1).over(Window.partitionBy(*parts, "_last"))
+    totals = totals.withColumn("_begun", begun).withColumns({
+        "_open": F.lag("_last").over(key.orderBy("_range")), "_open_rank": F.lag("_begun").over(key.orderBy("_range"))})
+    joined = ranked.join(totals.drop("_n", "_total", "_last", "_equal"), [*parts, "_range"])
+    return joined.select(*columns, F.when(F.col("_order") == F.col("_open"), F.col("_open_rank")).otherwise(F.col("_rank") + F.col("_before")).alias(rank),
+                         (F.col("_sum") + F.col("_carried")).alias(so_far), F.col("_whole").alias(whole))

@@ -15,9 +15,9 @@ import copy
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from factloom.fact import FactSpec
+from factloom.fact import Fact, FactSpec
 from factloom.operators.rollup import chop_rollup
-from factloom.operators.sequences import neighbours, running_totals
+from factloom.operators.sequences import neighbours, ranks_and_totals, running_totals
 from factloom.plans import contact_centre as cc
 from factloom.plans.attribution import crm_asof_calls
 from factloom.plans.crm_analytics import latest_crm_rows
@@ -389,6 +389,48 @@ def customer_lifetime_outcome(spark: SparkSession, raw_dir: str) -> DataFrame:
                     "first_outcome_date", "last_outcome_date", "latest_tier")
 
 
+# Sizes of the stored sketches: about 0.8 % standard error of distinct counts, 0.4 % of quantiles' ranks.
+DISTINCT_LOG_K, QUANTILE_K = 14, 800
+
+
+def agent_day_figures(calls: Fact) -> Fact:
+    """One row for each agent and day with figures that can be merged: calls, and sketches of customers and talk times."""
+    return chop_rollup(calls, FactSpec.of("agent_day_figures", "agent_id", "date_call"), "agent_id", "to_date(time_call_start)", "date_call", [
+        {"expression": "count(*)", "alias": "cnt_calls"},
+        {"expression": f"hll_sketch_agg(customer_id, {DISTINCT_LOG_K})", "alias": "customers"},
+        {"expression": f"kll_sketch_agg_bigint(cast(num_duration_seconds as bigint), {QUANTILE_K})", "alias": "durations"}], full=True)
+
+
+def trailing_figures(figures: DataFrame, days: int = 28) -> DataFrame:
+    """For every stored agent day, the figures of the days up to it, merged from the stored rows alone.
+
+    Each row is handed to the days whose window holds it, so a window costs at most ``days`` rows
+    however many calls they stand for.
+    """
+    handed = figures.withColumn("date_call", F.explode(F.sequence("date_call", F.date_add("date_call", days - 1))))
+    merged = handed.join(figures.select("agent_id", "date_call"), ["agent_id", "date_call"], "left_semi").groupBy("agent_id", "date_call").agg(
+        F.sum("cnt_calls").alias("cnt_calls"), F.hll_union_agg("customers").alias("customers"), F.expr("kll_merge_agg_bigint(durations)").alias("durations"))
+    return merged.select("agent_id", "date_call", "cnt_calls", F.hll_sketch_estimate("customers").alias("approx_customers"),
+                         *[F.expr(f"cast(kll_sketch_get_quantile_bigint(durations, {q}D) as int)").alias(name) for q, name in ((0.5, "p50_seconds"), (0.9, "p90_seconds"))])
+
+
+def agent_trailing_reach(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each agent's distinct customers and talk-time quantiles over the last 28 days, for every day with calls."""
+    store = cc.new_store(spark, "reach")
+    stored = store.upsert(agent_day_figures(cc.calls_rows(spark, raw_dir)), 1)
+    return trailing_figures(stored.df)
+
+
+def agent_talk_time_curve(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every call's rank by talk time among its agent's calls, and the talk time of the calls up to it, longest first.
+
+    Shows how few calls fill most of the time. The overflow queue is ranked over many tasks like any other.
+    """
+    calls = cc.calls_rows(spark, raw_dir).df.select("call_id", "agent_id", "num_duration_seconds")
+    return ranks_and_totals(calls, "agent_id", [-F.col("num_duration_seconds")], [F.col("call_id")], "num_duration_seconds",
+                            "duration_rank", "talk_seconds_so_far", "agent_talk_seconds")
+
+
 # Expected-result SQL (DuckDB) for the analyses above.
 _CALLS = f"({cc.CALLS_FACT_SQL})"
 
@@ -580,3 +622,12 @@ select agent_id, cast(t as date) as date_disposition, max(customer_id) as custom
        max(case when code = 'a' then 1 else 0 end)::int as has_a, 1::bigint as run_id
 from c group by 1, 2
 """
+
+AGENT_TALK_TIME_CURVE_SQL = f"""
+select call_id, agent_id, num_duration_seconds,
+       rank() over (partition by agent_id order by num_duration_seconds desc) as duration_rank,
+       (sum(num_duration_seconds) over (partition by agent_id order by num_duration_seconds desc, call_id
+                                        rows unbounded preceding))::bigint as talk_seconds_so_far,
+       (sum(num_duration_seconds) over (partition by agent_id))::bigint as agent_talk_seconds
+from ({cc.CALLS_FACT_SQL})
+"""

@@ -1,8 +1,13 @@
 """Analyses of calls, snapshots and holdings against their expected-result SQL."""
 
+import bisect
+
 import pytest
+from pyspark.sql import functions as F
 
+from factloom.operators.sequences import ranks_and_totals
 from factloom.plans import call_analytics as ca
+from factloom.plans import contact_centre as cc
 from factloom.plans import crm_analytics as cr
 from tests.compare import assert_same
 
@@ -15,6 +20,7 @@ CASES = [
     (ca.repeat_calls_within_7d, ca.REPEAT_CALLS_WITHIN_7D_SQL),
     (ca.agent_rolling_workload, ca.AGENT_ROLLING_WORKLOAD_SQL),
     (ca.agent_daily_median_handle_time, ca.AGENT_DAILY_MEDIAN_HANDLE_TIME_SQL),
+    (ca.agent_talk_time_curve, ca.AGENT_TALK_TIME_CURVE_SQL),
     (ca.customer_monthly_rollup, ca.CUSTOMER_MONTHLY_ROLLUP_SQL),
     (ca.agent_daily_scorecard, ca.AGENT_DAILY_SCORECARD_SQL),
     (ca.agent_monthly_revenue, ca.AGENT_MONTHLY_REVENUE_SQL),
@@ -39,3 +45,27 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_against_sql(spark, sf_dir, duck, job, sql):
     assert_same(job(spark, sf_dir), duck, sql)
+
+
+def test_ranks_over_ranges_with_many_ties(spark):
+    """One key spread over many ranges, whose few values go on from range to range."""
+    rows = spark.range(3000).selectExpr("id", "if(id % 10 = 0, 'b', 'a') as k", "cast(if(id % 3 = 0, null, floor(sqrt(id)) % 4) as int) as v")
+    found = ranks_and_totals(rows.repartition(16), "k", [F.col("v")], [F.col("id")], "id", "r", "s", "w")
+    plain = rows.selectExpr("*", "rank() over (partition by k order by v) as r", "sum(id) over (partition by k order by v, id rows unbounded preceding) as s",
+                            "sum(id) over (partition by k) as w")
+    assert sorted(map(str, found.collect())) == sorted(map(str, plain.collect()))
+
+
+def test_trailing_reach_stays_within_its_error(spark, sf_dir, duck):
+    found = {(r["agent_id"], r["date_call"]): r for r in ca.agent_trailing_reach(spark, sf_dir).collect()}
+    exact = duck.sql(f"""
+        with c as (select agent_id, cast(time_call_start as date) as d, customer_id, num_duration_seconds as s from ({cc.CALLS_FACT_SQL}))
+        select a.agent_id, a.d, count(*), count(distinct customer_id), list(s order by s)
+        from (select distinct agent_id, d from c) a join c on c.agent_id = a.agent_id and c.d between a.d - 27 and a.d group by 1, 2""").fetchall()
+    assert len(found) == len(exact)
+    for agent, day, n, customers, durations in exact:
+        r = found[agent, day]
+        assert r["cnt_calls"] == n and abs(r["approx_customers"] - customers) <= 0.05 * customers + 1
+        for q, value in ((0.5, r["p50_seconds"]), (0.9, r["p90_seconds"])):
+            low, high = bisect.bisect_left(durations, value) + 1, bisect.bisect_right(durations, value)
+            assert low <= high and low - 0.02 * n - 1 <= q * n <= high + 0.02 * n + 1
