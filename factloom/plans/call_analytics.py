@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factloom.fact import Fact, FactSpec
+from factloom.operators.blend_window import blend_window
 from factloom.operators.rollup import chop_rollup
 from factloom.operators.sequences import neighbours, ranks_and_totals, running_totals
 from factloom.plans import contact_centre as cc
@@ -111,11 +112,10 @@ def customer_contact_episodes(spark: SparkSession, raw_dir: str, silence_seconds
 
 def customer_previous_call_gap(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each call with the seconds since the customer's previous call start, -1 for the first call."""
-    c = _calls(spark, raw_dir)
-    n = neighbours(c, "customer_id", "time_call_start, call_id", "time_call_start",
-                   lag_alias="_prev_start", bucket_seconds=DAY)
-    gap = F.coalesce(F.unix_seconds("time_call_start") - F.unix_seconds("_prev_start"), F.lit(-1))
-    return n.select(*cc.CALL_COLUMNS, gap.cast("bigint").alias("seconds_since_prev_call"), "run_id")
+    gap = blend_window(cc.calls_rows(spark, raw_dir), [{
+        "expression": "unix_seconds(time_call_start) - unix_seconds(lag(time_call_start) over (partition by customer_id order by time_call_start, call_id))",
+        "ifnull": "-1", "alias": "seconds_since_prev_call", "data_type": "bigint"}])
+    return gap.df.select(*cc.CALL_COLUMNS, "seconds_since_prev_call", "run_id")
 
 
 def repeat_calls_within_7d(spark: SparkSession, raw_dir: str, window_seconds: int = 7 * DAY) -> DataFrame:

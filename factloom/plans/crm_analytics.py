@@ -47,8 +47,8 @@ def latest_crm_per_customer(spark: SparkSession, raw_dir: str) -> DataFrame:
 def crm_quarterly_max(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Snapshots coarsened to customer by calendar quarter, maximum of each attribute."""
     crm = cc.crm_rows(spark, raw_dir).df
-    out = coarsen(crm, "customer_id", [{"apply": "arbitrary", "column_list": "num_attrib, cat_attrib"}],
-                  date_expression="trunc(date_data, 'quarter')", date_alias="quarter_start")
+    quarters = crm.select("customer_id", F.trunc("date_data", "quarter").alias("quarter_start"), "num_attrib", "cat_attrib")
+    out = coarsen(quarters, "customer_id, quarter_start", "arbitrary")
     return out.select("*", F.lit(1).cast("bigint").alias("run_id"))
 
 

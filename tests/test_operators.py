@@ -127,8 +127,12 @@ def test_structured_neighbours_match_plain_window(spark):
     out = blend_window(fact, [
         {"function": "lead", "expression": "ts", "partition_by": "agent", "order_by": "ts, call_id",
          "alias": "nxt", "bucket_seconds": 3600},
-        {"expression": "lead(ts) over (partition by agent order by ts, call_id)", "alias": "want"}])
-    assert out.df.where("not (nxt <=> want)").count() == 0
+        {"expression": "unix_seconds(lead(ts) over (partition by agent order by ts, call_id)) - unix_seconds(LAG(ts) OVER (PARTITION BY agent ORDER BY ts,call_id))",
+         "alias": "apart"}])
+    plain = df.selectExpr("*", "lead(ts) over (partition by agent order by ts, call_id) as want", "lag(ts) over (partition by agent order by ts, call_id) as before")
+    joined = out.df.join(plain.select("call_id", "want", "before"), "call_id")
+    assert joined.where("not (nxt <=> want) or not (apart <=> unix_seconds(want) - unix_seconds(before))").count() == 0
+    assert joined.count() == len(rows)
 
 
 # -- store: upsert, key checks, patches, double credit ------------------------------------
