@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,17 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def set_aside(table: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Rename the columns that begin with ``_``, as those do that operators add meanwhile.
+
+    Returns the table and a function that gives a result its columns' names back.
+    """
+    taken = {c.lower() for c in table.columns}
+    free = (name for i in count() if (name := f"aside{i}") not in taken)
+    names = {c: next(free) for c in table.columns if c.startswith("_")}
+    return table.withColumnsRenamed(names), lambda result: result.withColumnsRenamed({new: old for old, new in names.items()})
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Components of an undirected graph: (node, component), named by the smallest node.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.llm.graphs import saved
+from factloom.llm.graphs import saved, set_aside
 
 
 def _lines(text: Column) -> Column:
@@ -69,4 +69,5 @@ def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents, with all their columns, without lines that stand on many sites."""
-    return remove_boilerplate(docs, count=None)
+    docs, named = set_aside(docs)
+    return named(remove_boilerplate(docs, count=None))

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.llm.graphs import saved
+from factloom.llm.graphs import saved, set_aside
 
 GROUP_ROWS = 4096
 LEFT_ROWS = 8
@@ -142,6 +142,7 @@ def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def take_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents of the mix, with all their columns, each as often as it is taken."""
+    docs, named = set_aside(docs)
     copies = mix_documents(docs).where("copies > 0").select(F.col("row").alias("_row"), F.col("copies").alias("_copies"))
-    return (docs.withColumn("_row", F.xxhash64("doc_id", "source", "text")).join(copies, "_row")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+    return named(docs.withColumn("_row", F.xxhash64("doc_id", "source", "text")).join(copies, "_row")
+                 .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))

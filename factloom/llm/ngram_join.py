@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.llm.graphs import bound_batches, saved
+from factloom.llm.graphs import bound_batches, saved, set_aside
 from factloom.llm.groups import band_groups, cut_groups, linked_classes
 from factloom.llm.text_arrays import mix, shingles_of, slices
 
@@ -133,7 +133,8 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     The one with the smallest doc_id stays; of repeated rows, one does.
     """
+    docs, named = set_aside(docs)
     classes = ngram_classes(docs)
     kept = classes.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
     keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    return keyed.join(kept.select(F.col("first.row").alias("_row")), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    return named(keyed.join(kept.select(F.col("first.row").alias("_row")), "_row", "left_semi").dropDuplicates(["_row"]).drop("_row"))

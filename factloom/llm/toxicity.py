@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.llm.graphs import bound_batches
+from factloom.llm.graphs import bound_batches, set_aside
 from factloom.llm.text_arrays import slices, words_of
 
 FEATURE_BITS = 20
@@ -199,5 +199,6 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str, threshold: float = 0.3) -> DataFrame:
     """Documents that the model doesn't reject, with all their columns."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    docs, named = set_aside(docs)
     scored = score_toxicity(docs, fit_toxicity(docs, labels), score="_toxicity")
-    return scored.where(F.col("_toxicity") < threshold).drop("_toxicity")
+    return named(scored.where(F.col("_toxicity") < threshold).drop("_toxicity"))

@@ -14,7 +14,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.llm.graphs import saved
+from factloom.llm.graphs import saved, set_aside
 
 # Verdict, host, path. A rule fits its host and all below it if the path starts with the rule's.
 SITE_RULES = (("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
@@ -87,6 +87,7 @@ def filter_urls(pages: DataFrame, *, rules: Sequence[tuple[str, str, str]] = SIT
     empty host and path.
     """
     spark = pages.sparkSession
+    pages, named = set_aside(pages)
     given = spark.range(1).select(F.inline(F.array(*[F.struct(F.lit(v).alias("verdict"), F.lit(h).alias("host"), F.lit(p).alias("path")) for v, h, p in rules])))
     url = F.col("url")
     split = pages.drop("host", "path", "rule", "verdict").withColumn("host", host_of(url)).withColumn("path", path_of(url))
@@ -95,8 +96,8 @@ def filter_urls(pages: DataFrame, *, rules: Sequence[tuple[str, str, str]] = SIT
     mined = mine_rules(known.where("verdict is not null").select("tokens", "verdict"), min_support, min_confidence)
     open_ = known.where("verdict is null").select(F.xxhash64("tokens").alias("key"), "tokens").distinct()
     guessed = judge_by_tokens(open_, mined, default).select(F.col("key").alias("_key"), F.col("verdict").alias("_guess"))
-    return (split.join(ruled, ["host", "path"], "left").withColumn("_key", F.xxhash64(url_tokens(F.col("host"), F.col("path"), url)))
-            .join(guessed, "_key", "left").withColumn("verdict", F.coalesce("verdict", "_guess")).drop("_key", "_guess"))
+    return named(split.join(ruled, ["host", "path"], "left").withColumn("_key", F.xxhash64(url_tokens(F.col("host"), F.col("path"), url)))
+                 .join(guessed, "_key", "left").withColumn("verdict", F.coalesce("verdict", "_guess")).drop("_key", "_guess"))
 
 
 def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
