@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from factloom.operators.coarsen import coarsen
 from factloom.operators.dedupe import dedup_preferred
+from factloom.operators.asof import as_known
 from factloom.plans import contact_centre as cc
 from factloom.plans.recipes import RunContext, collect_rows, load_packaged, run_recipe
 from factloom.session import fresh_folder
@@ -102,6 +103,30 @@ def product_holdings_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
     return fact.df.select(*HOLDING_COLUMNS, "run_id")
 
 
+def product_retention_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Holdings and holders of each product by the months in which holdings start and end, written as a fact."""
+    store = FactStore(spark, fresh_folder(spark, "cohorts"), month_partitioned=("holdings", "cohorts"))
+    ctx = RunContext(store, RawTables(spark, raw_dir))
+    run_recipe(load_packaged(*HOLDINGS), ctx)
+    return run_recipe(load_packaged(HOLDINGS[0], "rollup_cohorts.json"), ctx).df
+
+
+def customer_monthly_tier_panel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every month of every customer since their first snapshot, with the last known tier and value.
+
+    Tier and value are carried forward separately, each from the latest snapshot that has one.
+    """
+    crm = cc.crm_rows(spark, raw_dir).df
+    last = crm.agg(F.max(F.trunc("date_data", "month"))).first()[0]
+    first = crm.groupBy("customer_id").agg(F.min(F.trunc("date_data", "month")).alias("_first"))
+    months = first.select("customer_id", F.explode(F.sequence("_first", F.lit(last), F.expr("interval 1 month"))).alias("month_start"))
+    event = lambda column: F.when(F.col(column).isNotNull(), F.struct("date_data", column)).alias(f"_{column}")
+    snapshots = crm.select("customer_id", F.col("date_data").alias("at"), event("cat_attrib"), event("num_attrib"), F.col("date_data").alias("_latest"))
+    known = as_known(months, F.last_day("month_start"), [snapshots], ["customer_id"], {"_cat_attrib": "max", "_num_attrib": "max", "_latest": "max"})
+    return known.select("customer_id", "month_start", F.coalesce("_cat_attrib.cat_attrib", F.lit("unknown")).alias("cat_attrib"), "_num_attrib.num_attrib",
+                        F.months_between("month_start", F.trunc("_latest", "month")).cast("int").alias("months_since_snapshot"))
+
+
 def active_products_at_call(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Distinct products each caller held on the day of the call."""
     calls = cc.calls_rows(spark, raw_dir).df.withColumn("_day", F.to_date("time_call_start"))
@@ -248,3 +273,19 @@ select m.month_start, h.product_id, count(*) as n_holdings, count(distinct h.cus
 from m join h on h.date_subscribed <= m.month_start and m.month_start < h.date_expire
 group by 1, 2
 """
+
+PRODUCT_RETENTION_COHORTS_SQL = f"""
+select product_id, cast(date_trunc('month', date_subscribed) as date) as month_subscribed,
+       cast(date_trunc('month', date_expire) as date) as month_expired, count(*) as n_holdings,
+       count(distinct customer_id) as n_customers, 1::bigint as run_id
+from ({HOLDINGS_FACT_SQL}) group by 1, 2, 3
+"""
+
+CUSTOMER_MONTHLY_TIER_PANEL_SQL = f"""
+with s as (select *, cast(date_trunc('month', date_data) as date) as m from ({cc.CRM_FACT_SQL})),
+p as (select customer_id, cast(unnest(generate_series(min(m), (select max(m) from s), interval 1 month)) as date) as month_start from s group by 1)
+select p.customer_id, p.month_start, coalesce(max_by(cat_attrib, date_data) filter (where cat_attrib is not null), 'unknown') as cat_attrib,
+       max_by(num_attrib, date_data) filter (where num_attrib is not null) as num_attrib,
+       date_diff('month', max(m), p.month_start)::int as months_since_snapshot
+from p join s on s.customer_id = p.customer_id and s.m <= p.month_start group by 1, 2
+"""

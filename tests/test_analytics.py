@@ -38,6 +38,8 @@ CASES = [
     (cr.product_holdings_fact, cr.HOLDINGS_FACT_SQL),
     (cr.active_products_at_call, cr.ACTIVE_PRODUCTS_AT_CALL_SQL),
     (cr.churn_after_call, cr.CHURN_AFTER_CALL_SQL),
+    (cr.product_retention_cohorts, cr.PRODUCT_RETENTION_COHORTS_SQL),
+    (cr.customer_monthly_tier_panel, cr.CUSTOMER_MONTHLY_TIER_PANEL_SQL),
     (cr.monthly_active_holdings, cr.MONTHLY_ACTIVE_HOLDINGS_SQL),
 ]
 
