@@ -20,13 +20,6 @@ BLOCK_MEMBERS = 600
 BLOCK_WEIGHT = 1_000_000
 
 
-def band_groups(banded: DataFrame) -> DataFrame:
-    """Groups of the nodes that bands tie together: node, group. ``banded`` has node and band (long)."""
-    shared = banded.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a <> z")
-    edges = banded.join(shared, "band").select("a", F.col("node").alias("b"))
-    return connected_components(edges).withColumnRenamed("component", "group")
-
-
 def cut_groups(members: DataFrame) -> DataFrame:
     """Add into how many parts each group is cut (cuts), by its members and their weight (long)."""
     members = saved(members, "members")

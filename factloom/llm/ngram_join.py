@@ -1,25 +1,35 @@
 """Near-duplicate texts: pairs whose sets of five-word runs have a Jaccard similarity of 0.8 or more.
 
 MinHash bands find the candidates, and full sets decide. Copies of one text, which share their set,
-stand for each other throughout, so a text repeated a million times costs no more than one. The
-candidates of a band aren't paired there: they are joined into groups first, and a group's full
-sets are compared in blocks of bounded size, so no task holds a large group and no pair is written.
+stand for each other throughout, so a text repeated a million times costs no more than one. Pages
+of one template share bands without being alike: bands that hold many texts are split by further
+hashes, and only texts whose whole signatures agree are joined into groups. A group's full sets
+are compared in blocks of bounded size, so no task holds a large group and no pair is written.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factloom.llm.graphs import bound_batches, saved, set_aside
-from factloom.llm.groups import band_groups, cut_groups, linked_classes
+from factloom.llm.graphs import bound_batches, connected_components, saved, set_aside
+from factloom.llm.groups import compared_blocks, cut_groups, first_tied, linked_classes
 from factloom.llm.text_arrays import mix, shingles_of, slices
 
+# A band of more different texts than this is split, if that saves comparisons.
+CROWD = 256
+
+
+def bands_needed(threshold: float, recall: float, rows: int) -> int:
+    """How many bands of so many hashes find a pair at the threshold with this chance."""
+    return max(1, math.ceil(math.log(1 - recall) / math.log(1 - min(threshold, 1 - 1e-9) ** rows)))
+
 
 def choose_bands(threshold: float, recall: float, max_hashes: int = 128) -> tuple[int, int]:
     """The number of bands, and of hashes in each, that find a pair at the threshold with this chance.
@@ -28,13 +38,23 @@ def choose_bands(threshold: float, recall: float, max_hashes: int = 128) -> tupl
     """
     best = (1, 1)
     for rows in range(1, max_hashes + 1):
-        bands = max(1, math.ceil(math.log(1 - recall) / math.log(1 - min(threshold, 1 - 1e-9) ** rows)))
+        bands = bands_needed(threshold, recall, rows)
         if bands * rows > max_hashes:
             break
         best = (bands, rows)
     return best
 
 
+def least_equal(threshold: float, recall: float, hashes: int) -> int:
+    """In how many of its hashes a pair at the threshold agrees with this chance, at least."""
+    missed = 0.0
+    for equal in range(hashes + 1):
+        missed += math.comb(hashes, equal) * threshold**equal * (1 - threshold) ** (hashes - equal)
+        if missed > 1 - recall:
+            return equal
+    return hashes
+
+
 def _signatures(bands: int, rows: int, size: int):
     factors = mix(np.arange(1, bands * rows + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -48,17 +68,78 @@ def _signatures(bands: int, rows: int, size: int):
                 starts = (np.cumsum(counts) - counts)[full]
                 copy = np.zeros(len(counts), np.uint64)
                 keys = np.zeros((len(full), bands), np.uint64)
+                signs = np.zeros((len(full), bands * rows), np.uint8)
                 if len(full):
                     copy[full] = mix(np.add.reduceat(mix(grams), starts))
                     for k, factor in enumerate(factors):
-                        keys[:, k // rows] = mix(keys[:, k // rows] + np.minimum.reduceat(grams * factor, starts) + np.uint64(k))
+                        least = mix(np.minimum.reduceat(grams * factor, starts) + np.uint64(k))
+                        keys[:, k // rows] = mix(keys[:, k // rows] + least)
+                        signs[:, k] = least >> np.uint64(56)
                 found: list[list[int]] = [[]] * len(counts)
-                for i, x in zip(full, keys.view(np.int64).tolist(), strict=True):
-                    found[i] = x
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part], "row": batch["row"].iloc[part], "copy": copy.view(np.int64), "grams": counts, "bands": found})
+                signature = [b""] * len(counts)
+                for i, x, y in zip(full, keys.view(np.int64).tolist(), signs, strict=True):
+                    found[i], signature[i] = x, y.tobytes()
+                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[part], "row": batch["row"].iloc[part], "copy": copy.view(np.int64), "grams": counts,
+                                    "bands": found, "signature": signature})
     return read
 
 
+def _further_bands(hashes: int, bands: int, rows: int, level: int):
+    """Split a band: narrower ones for each signature in it, by other choices of its hashes."""
+    picks = np.random.default_rng(level).permuted(np.tile(np.arange(hashes), (bands, 1)), axis=1)[:, :rows]
+
+    @F.pandas_udf("array<long>")
+    def read(signatures: pd.Series, band: pd.Series) -> pd.Series:
+        signs = np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, hashes).astype(np.uint64)
+        key = mix(band.to_numpy(np.int64).view(np.uint64))[:, None] + np.arange(bands, dtype=np.uint64)
+        for column in picks.T:
+            key = mix(key + signs[:, column])
+        return pd.Series(list(key.view(np.int64)))
+    return read
+
+
+def split_crowded(banded: DataFrame, signatures: DataFrame, hashes: int, bands: int, rows: int) -> DataFrame:
+    """Bands of two or more nodes, crowded ones split into narrower bands: node, band.
+
+    A band is split while that at least halves the pairs to compare. Texts that are really alike stay
+    together in most of the narrower bands, so a band full of them is left as it is.
+    """
+    done = None
+    for level in count():
+        sizes = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+        banded = saved(banded.join(sizes, "band"), "bands")
+        ready = banded.where(F.col("size") <= CROWD).select("node", "band")
+        done = ready if done is None else done.union(ready)
+        crowded = banded.where(F.col("size") > CROWD)
+        if not crowded.limit(1).count():
+            return done
+        split = saved(crowded.join(signatures, "node").select("node", "band", "size", _further_bands(hashes, bands, rows, level)("signature", "band").alias("narrower")), "bands")
+        pairs = (split.groupBy("band", "size", F.col("narrower")[0]).agg(F.count("*").alias("n"))
+                 .groupBy("band", "size").agg((bands * F.sum(F.col("n") * F.col("n"))).alias("pairs")))
+        kept = pairs.where(F.col("pairs") * 2 >= F.col("size") * F.col("size")).select("band")
+        done = done.union(split.join(kept, "band", "left_semi").select("node", "band"))
+        banded = split.join(kept, "band", "left_anti").select("node", F.explode("narrower").alias("band"))
+
+
+def _ties(least: int):
+    """Tie the members of each band whose signatures agree in ``least`` hashes or more to the first of them."""
+    def tie(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values(["band", "packed"])
+        packed = np.frombuffer(b"".join(block["packed"]), np.uint8).reshape(len(block), -1)
+        nodes, signs = packed[:, :8].copy().view(">i8").ravel().astype(np.int64), packed[:, 8:].T.copy()
+        a, b = [], []
+        for members in np.split(np.arange(len(block)), np.flatnonzero(np.diff(block["band"].to_numpy())) + 1):
+            equal = np.zeros((len(members), len(members)), np.uint16)
+            for sign in signs[:, members]:
+                equal += sign[:, None] == sign
+            root = first_tied(equal >= least)
+            tied = root != np.arange(len(members))
+            a.append(nodes[members[root[tied]]])
+            b.append(nodes[members[tied]])
+        return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)})
+    return tie
+
+
 def _gram_sets(size: int):
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -106,15 +187,21 @@ def ngram_classes(docs: DataFrame, *, size: int = 5, threshold: float = 0.8, rec
     not counted. row is a hash of doc_id and text. Texts are compared by their words, lower-cased
     and without punctuation; one with fewer than ``size`` words is similar to its copies only, and
     texts without any word, NULL ones included, are copies of each other. ``recall`` is the chance
-    that a pair right at the threshold becomes a candidate; any candidate is decided exactly.
+    that a pair right at the threshold shares a band; of those that do, one in 2,000 is lost where
+    signatures are compared, and one more each time that a crowded band is split. Any candidate is
+    decided exactly.
     """
     bound_batches(docs.sparkSession)
     texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    signed = saved(texts.mapInPandas(_signatures(*choose_bands(threshold, recall), size),
-                                     "doc_id long, row long, copy long, grams long, bands array<long>"), "signatures")
-    groups = band_groups(signed.select(F.col("copy").alias("node"), F.explode("bands").alias("band")))
-    one = signed.groupBy("copy").agg(F.min("row").alias("row"), F.max("grams").alias("weight"))
-    members = cut_groups(groups.join(one, groups["node"] == one["copy"]).select("node", "row", "weight", "group"))
+    bands, rows = choose_bands(threshold, recall)
+    signed = saved(texts.mapInPandas(_signatures(bands, rows, size), "doc_id long, row long, copy long, grams long, bands array<long>, signature binary"), "signatures")
+    one = saved(signed.where("grams > 0").groupBy(F.col("copy").alias("node")).agg(F.min(F.struct("row", F.col("grams").alias("weight"), "bands", "signature")).alias("of")).select("node", "of.*"), "distinct")
+    signatures = one.select("node", "signature")
+    banded = split_crowded(one.select("node", F.explode("bands").alias("band")), signatures, bands * rows, bands_needed(threshold, 0.9995, rows), rows)
+    packed = banded.join(signatures, "node").select(F.concat(F.unhex(F.lpad(F.hex("node"), 16, "0")), "signature").alias("packed"), "band")
+    ties = compared_blocks(packed, _ties(least_equal(threshold, 0.9995, bands * rows)), "a long, b long")
+    groups = connected_components(ties).withColumnRenamed("component", "group")
+    members = cut_groups(groups.join(one, "node").select("node", "row", "weight", "group"))
     sets = texts.join(members, "row").select("text", "node", "group", "cuts").mapInPandas(_gram_sets(size), "node long, group long, cuts int, packed binary")
     named = linked_classes(sets, _similar(threshold)).withColumnRenamed("node", "copy")
     firsts = (signed.groupBy("copy").agg(F.min("doc_id").alias("first")).join(named, "copy", "left")

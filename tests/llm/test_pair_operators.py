@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 
+from factloom.llm import ngram_join
 from factloom.llm.fingerprints import add_fingerprints, fingerprint_classes, fingerprints, likeness
 from factloom.llm.graphs import connected_components
 from factloom.llm.ngram_join import choose_bands, keep_one_of_each_class, ngram_classes
@@ -60,6 +61,30 @@ def test_large_groups_are_cut_into_blocks(spark, monkeypatch):
     assert sorted(map(tuple, ngram_classes(documents(spark, texts)).collect())) == whole
 
 
+def test_pages_of_one_template_form_no_group(spark, monkeypatch):
+    """Half of each page is shared: many bands are, but few pairs are compared and none grouped."""
+    compared, grouped = [], []
+    blocks, cut = ngram_join.compared_blocks, ngram_join.cut_groups
+    monkeypatch.setattr(ngram_join, "compared_blocks", lambda banded, *rest: compared.append(
+        banded.groupBy("band").count().selectExpr("sum(count * (count - 1) / 2)").first()[0] or 0) or blocks(banded, *rest))
+    monkeypatch.setattr(ngram_join, "cut_groups", lambda members: grouped.append(members.count()) or cut(members))
+    monkeypatch.setattr(ngram_join, "CROWD", 16)
+    template = prose(1, 60)
+    for pages in (1500, 6000):
+        found = ngram_classes(documents(spark, [f"{template} {prose(10 + s, 60)}" for s in range(pages)]))
+        assert found.where("links > 0 or class_id <> doc_id").count() == 0
+    assert grouped == [0, 0]
+    assert compared[1] < 8 * max(compared[0], pages)
+
+
+def test_split_bands_lose_no_link(spark, monkeypatch):
+    template = prose(2, 60)
+    texts = [f"{template} {t}" for s in range(150) for t in variants(20 + s, 1, 60, 3)] + variants(5, 60, 150, 3)
+    whole = sorted(map(tuple, ngram_classes(documents(spark, texts)).collect()))
+    monkeypatch.setattr(ngram_join, "CROWD", 8)
+    assert sorted(map(tuple, ngram_classes(documents(spark, texts)).collect())) == whole
+
+
 def test_one_document_of_each_class_stays(spark):
     odd = odd_documents(spark)
     kept = keep_one_of_each_class(spark, odd, "")
