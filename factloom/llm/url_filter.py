@@ -69,10 +69,15 @@ def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -
 
 
 def judge_by_tokens(pages: DataFrame, rules: DataFrame, default: str) -> DataFrame:
-    """Verdict of the most confident rule whose tokens an address has all of: key, verdict."""
-    index = rules.select("id", F.size("tokens").alias("size"), "verdict", "confidence", "support", F.explode("tokens").alias("token"))
-    whole = (pages.select("key", F.explode("tokens").alias("token")).join(index, "token")
-             .groupBy("key", "id", "size", "verdict", "confidence", "support").count().where("count = size"))
+    """Verdict of the most confident rule whose tokens an address has all of: key, verdict.
+
+    Each rule is indexed under the one of its tokens that the fewest addresses have.
+    """
+    words = pages.select("key", "tokens", F.explode("tokens").alias("token"))
+    owned = rules.select("id", F.explode("tokens").alias("token")).join(words.groupBy("token").count(), "token", "left")
+    rarest = owned.groupBy("id").agg(F.min(F.struct(F.coalesce("count", F.lit(0)), "token"))["token"].alias("token"))
+    index = rules.withColumnRenamed("tokens", "needed").join(rarest, "id")
+    whole = words.join(index, "token").where(F.size(F.array_except("needed", "tokens")) == 0).withColumn("size", F.size("needed"))
     best = whole.groupBy("key").agg(F.max(F.struct("confidence", "size", "support", "verdict")).alias("best"))
     return pages.select("key").join(best, "key", "left").select("key", F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
 
