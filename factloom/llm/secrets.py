@@ -26,7 +26,11 @@ WORD = r"[A-Za-z_-]{8,}"
 
 
 def match_spans(text: Column, pattern: str) -> Column:
-    """All matches of a pattern as structs of start, end (code points, end exclusive) and value."""
+    """All matches of a pattern as structs of start, end (code points, end exclusive) and value.
+
+    Positions are summed up within runs of matches first, then over the runs, as an array is copied
+    whenever it grows: a text with very many matches has about as many runs as matches in each.
+    """
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
     none = F.expr("cast(array() as array<struct<start:int,end:int,value:string>>)")
 
@@ -36,10 +40,29 @@ def match_spans(text: Column, pattern: str) -> Column:
         found = F.array(F.struct(start.alias("start"), end.alias("end"), piece["value"].alias("value")))
         return F.struct(end.alias("at"), F.when(piece["value"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], found)).alias("spans"))
 
-    walked = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
+    def runs(pieces: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(pieces))).cast("int")
+        run = lambda start: F.aggregate(F.slice(pieces, start, size), F.struct(F.lit(0).alias("at"), none.alias("spans")), step)
+        return F.transform(F.sequence(F.lit(1), F.size(pieces), size), run)
+
+    def join(state: Column, run: Column) -> Column:
+        moved = F.transform(run["spans"], lambda s: F.struct((s["start"] + state["at"]).alias("start"), (s["end"] + state["at"]).alias("end"), s["value"].alias("value")))
+        return F.struct((state["at"] + run["at"]).alias("at"), F.concat(state["runs"], F.array(moved)).alias("runs"))
+
+    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<array<struct<start:int,end:int,value:string>>>)").alias("runs"))
+    # The array of one element gives the pieces a name, so that they are cut out once and not for each run.
+    walked = F.transform(F.array(pieces), lambda p: F.aggregate(runs(p), start, join, lambda s: F.flatten(s["runs"])))[0]
     return F.when(text.rlike(pattern), walked).otherwise(none)
 
 
+def overlapped(spans: Column, start: Column, end: Column) -> Column:
+    """Whether one of some ordered spans, none of which overlap each other, overlaps this one; found by bisection."""
+    halves = F.sequence(F.floor(F.log2(F.size(spans) + 1)).cast("int"), F.lit(0))
+    ahead = lambda at, half: at + F.when(F.get(spans, at + F.pow(F.lit(2), half).cast("int") - 1)["start"] < end, F.pow(F.lit(2), half).cast("int")).otherwise(0)
+    before = F.aggregate(halves, F.lit(0), ahead)
+    return F.coalesce(F.get(spans, before - 1)["end"] > start, F.lit(False))
+
+
 def likelihood_ratios(samples: DataFrame) -> Column:
     """Fit both models and return, for each two characters of the alphabet, the log of their ratio.
 
@@ -86,15 +109,16 @@ def find_secrets(docs: DataFrame, *, samples: DataFrame | None = None, min_ratio
     named = F.filter(match_spans(text, ASSIGN), lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 2)) >= 12)
     every = max(1, docs.count() // sample_docs)
     chosen = F.pmod(F.xxhash64(text), F.lit(every)) == 0
-    found = saved(docs.select("doc_id", F.array_sort(F.concat(tagged(named, 0), tagged(match_spans(text, ACCESS), 1), tagged(match_spans(text, HEX), 2))).alias("base"),
-                              tagged(match_spans(text, RUN), 3).alias("runs"),
+    known = {"assign": tagged(named, 0), "access": tagged(match_spans(text, ACCESS), 1), "hex": tagged(match_spans(text, HEX), 2)}
+    found = saved(docs.select("doc_id", *[spans.alias(kind) for kind, spans in known.items()], tagged(match_spans(text, RUN), 3).alias("runs"),
                               F.when(chosen, F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).alias("words")), "secrets")
+    found = found.withColumn("base", F.array_sort(F.concat(*known)))
     if samples is None:
         secret = F.when(F.col("s.rank") == 0, F.regexp_extract("s.value", ASSIGN, 2)).otherwise(F.col("s.value"))
         samples = (found.select(F.explode("base").alias("s")).select(F.explode(F.array(secret, F.upper(secret))).alias("value"), F.lit(True).alias("secret"))
                    .union(found.select(F.explode("words"), F.lit(False))))
     ratios = likelihood_ratios(samples)
-    apart = lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+    apart = lambda s: ~(overlapped(F.col("assign"), s["start"], s["end"]) | overlapped(F.col("access"), s["start"], s["end"]) | overlapped(F.col("hex"), s["start"], s["end"]))
     return found.select("doc_id", "base", F.filter("runs", lambda s: apart(s) & (randomness(s["value"], ratios) >= min_ratio)).alias("added"))
 
 
