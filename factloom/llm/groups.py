@@ -18,6 +18,21 @@ from factloom.llm.graphs import connected_components, saved
 
 BLOCK_MEMBERS = 600
 BLOCK_WEIGHT = 1_000_000
+MARKS = 1 << 25
+
+
+def likely_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """The rows whose key some member has, and a few others, so that a join needn't shuffle all rows.
+
+    The members' keys are marked in bitmaps of 4 MB in all, whatever their number, so these can
+    always be broadcast. With more members more of the other rows stay; none that has a member's key goes.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(MARKS))
+    marks = members.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_marks"))
+    bit = F.bitmap_bit_position(place)
+    octet = F.conv(F.hex(F.substring("_marks", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    marked = F.floor(octet / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    return rows.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(marks), "_bucket").where(marked).drop("_bucket", "_marks")
 
 
 def cut_groups(members: DataFrame) -> DataFrame:

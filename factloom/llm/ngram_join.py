@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factloom.llm.graphs import bound_batches, connected_components, saved, set_aside
-from factloom.llm.groups import compared_blocks, cut_groups, first_tied, linked_classes
+from factloom.llm.groups import compared_blocks, cut_groups, first_tied, likely_members, linked_classes
 from factloom.llm.text_arrays import mix, shingles_of, slices
 
 # A band of more different texts than this is split, if that saves comparisons.
@@ -201,8 +201,8 @@ def ngram_classes(docs: DataFrame, *, size: int = 5, threshold: float = 0.8, rec
     packed = banded.join(signatures, "node").select(F.concat(F.unhex(F.lpad(F.hex("node"), 16, "0")), "signature").alias("packed"), "band")
     ties = compared_blocks(packed, _ties(least_equal(threshold, 0.9995, bands * rows)), "a long, b long")
     groups = connected_components(ties).withColumnRenamed("component", "group")
-    members = cut_groups(groups.join(one, "node").select("node", "row", "weight", "group"))
-    sets = texts.join(members, "row").select("text", "node", "group", "cuts").mapInPandas(_gram_sets(size), "node long, group long, cuts int, packed binary")
+    members = saved(cut_groups(groups.join(one, "node").select("node", "row", "weight", "group")), "members")
+    sets = likely_members(texts, members, "row").join(members, "row").select("text", "node", "group", "cuts").mapInPandas(_gram_sets(size), "node long, group long, cuts int, packed binary")
     named = linked_classes(sets, _similar(threshold)).withColumnRenamed("node", "copy")
     firsts = (signed.groupBy("copy").agg(F.min("doc_id").alias("first")).join(named, "copy", "left")
               .select("copy", "first", F.coalesce("component", "copy").alias("component"), F.coalesce("links", F.lit(0)).alias("links")))

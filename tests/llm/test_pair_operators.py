@@ -11,6 +11,7 @@ import numpy as np
 from factloom.llm import ngram_join
 from factloom.llm.fingerprints import add_fingerprints, fingerprint_classes, fingerprints, likeness
 from factloom.llm.graphs import connected_components
+from factloom.llm.groups import likely_members
 from factloom.llm.ngram_join import choose_bands, keep_one_of_each_class, ngram_classes
 from tests.llm.rows import SCHEMA, documents, odd_documents, prose
 
@@ -85,6 +86,14 @@ def test_split_bands_lose_no_link(spark, monkeypatch):
     assert sorted(map(tuple, ngram_classes(documents(spark, texts)).collect())) == whole
 
 
+def test_marked_rows_hold_all_members(spark):
+    rows = spark.range(100_000).selectExpr("id - 50000 as row", "'x' as text")
+    members = rows.where("row % 50 = 0").select("row")
+    found = likely_members(rows, members, "row")
+    assert found.columns == rows.columns and found.join(members, "row").count() == 2_000 and found.count() < 2_100
+    assert likely_members(rows, members.limit(0), "row").count() == 0
+
+
 def test_one_document_of_each_class_stays(spark):
     odd = odd_documents(spark)
     kept = keep_one_of_each_class(spark, odd, "")
