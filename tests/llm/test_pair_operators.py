@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
 
+from factloom.llm import fingerprints as walks
 from factloom.llm import ngram_join
 from factloom.llm.fingerprints import add_fingerprints, fingerprint_classes, fingerprints, likeness
 from factloom.llm.graphs import connected_components
@@ -162,3 +164,15 @@ def test_fingerprint_classes_hold_longer_copies(spark):
     found = {r["fingerprint"]: r["class"] for r in fingerprint_classes(spark.createDataFrame([(p,) for p in prints], "fingerprint string")).collect()}
     alike = np.flatnonzero(likeness(prints[:700], prints[700:]) >= 0.8)
     assert len(alike) > 300 and np.mean([found[prints[i]] == found[prints[700 + i]] for i in alike]) >= 0.95
+
+
+def test_comparing_many_fingerprints_takes_little_memory():
+    rng = np.random.default_rng(3)
+    packed = [(9_000).to_bytes(4, "big") + rng.bytes(8 * 4) for _ in range(1500)]
+    packed += packed[:20]
+    tracemalloc.start()
+    near = walks._alike(0.8)(packed)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert near.sum() == 1520 + 2 * 20
+    assert peak < 60_000_000
