@@ -1,12 +1,30 @@
 """What joins shuffle, repeat and send to every task."""
 
+from factloom.fact import Fact, FactSpec
+from factloom.operators.blend_join import candidate_pairs
 from factloom.sources.store import join_side
 
+NEAR = ["s.who = t.who", "to_date(s.at) = to_date(t.start)", "s.at >= t.start - interval 120 seconds", "s.at <= t.end + interval 120 seconds"]
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _sides(spark) -> tuple[Fact, Fact]:
+    """Targets of a minute to two days, some across midnight, and sources every 25 minutes."""
+    start = "timestamp '2025-01-01' + make_interval(0, 0, 0, 0, 0, cast(id * 37 as int))"
+    t = spark.range(80).selectExpr("id", "cast(id % 2 as string) as who", f"{start} as start", f"{start} + make_interval(0, 0, 0, 0, 0, cast(pow(id % 8, 4) + 1 as int)) as end", "1L as run_id")
+    s = spark.range(150).selectExpr("id", "cast(id % 2 as string) as who", "timestamp '2025-01-01' + make_interval(0, 0, 0, 0, 0, cast(id * 25 as int)) as at", "1L as run_id")
+    return Fact(t, FactSpec.of("t", "id", "start")), Fact(s, FactSpec.of("s", "id", "at"))
+
+
+def test_sources_of_a_range_match_are_not_sent_to_every_task(spark):
+    target, source = _sides(spark)
+    for full in (True, False):
+        assert "BroadcastExchange" not in _plan(candidate_pairs(target, source, NEAR, run_id=1, full=full)[0])
+
+
 def test_many_rows_are_not_sent_to_every_task(spark):
     few = spark.range(9)
     assert "BroadcastExchange" in _plan(spark.range(99).join(join_side(few, [{"rows": 9}]), "id", "left"))
