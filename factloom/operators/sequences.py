@@ -10,8 +10,6 @@ not by the row count.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +30,20 @@ def bucket_of(df: DataFrame, column: str, seconds: int) -> Column:
     return F.floor(c / F.lit(seconds))
 
 
+def _in_buckets(df: DataFrame, parts: list[str], column: str, seconds: int) -> DataFrame:
+    """Add the partition key with its time bucket as one column.
+
+    As a struct it is equal to itself where parts are NULL, so rows that a window has dealt out
+    by it meet their bucket's summary without being shuffled again.
+    """
+    return df.withColumn(BUCKET, F.struct(*[F.col(c).alias(f"part{i}") for i, c in enumerate(parts)], bucket_of(df, column, seconds).alias("bucket")))
+
+
+def _across_buckets(parts: list[str]):
+    """The window over the buckets of each partition key, in ascending order."""
+    return Window.partitionBy(*[F.col(BUCKET)[f"part{i}"] for i in range(len(parts))]).orderBy(F.col(BUCKET)["bucket"].asc_nulls_first())
+
+
 def _order_cols(order_by) -> list[str]:
     return list(split_names(order_by))
 
@@ -46,27 +58,25 @@ def neighbours(df: DataFrame, partition_by, order_by, value: str, lead_alias: st
     parts = list(split_names(partition_by))
     order = _order_cols(order_by)
     ordered = [F.col(c).asc_nulls_first() for c in order]
-    d = df.withColumn(BUCKET, bucket_of(df, order[0], bucket_seconds))
-    w_in = Window.partitionBy(*parts, BUCKET).orderBy(*ordered)
+    d = _in_buckets(df, parts, order[0], bucket_seconds)
+    w_in = Window.partitionBy(BUCKET).orderBy(*ordered)
     d = d.withColumns({
         "_lead_in": F.lead(value).over(w_in), "_lag_in": F.lag(value).over(w_in),
         "_is_last": F.lead(F.lit(1)).over(w_in).isNull(),
         "_is_first": F.lag(F.lit(1)).over(w_in).isNull(),
     })
     rank = F.struct(*[F.col(c) for c in order])
-    summary = d.groupBy(*parts, BUCKET).agg(F.min_by(value, rank).alias("_first"),
+    summary = d.groupBy(BUCKET).agg(F.min_by(value, rank).alias("_first"),
                                              F.max_by(value, rank).alias("_last"))
-    ws = Window.partitionBy(*parts).orderBy(F.col(BUCKET).asc_nulls_first())
-    summary = summary.select(*parts, BUCKET, F.lead("_first").over(ws).alias("_next_first"),
+    ws = _across_buckets(parts)
+    summary = summary.select(BUCKET, F.lead("_first").over(ws).alias("_next_first"),
                              F.lag("_last").over(ws).alias("_prev_last"))
-    summary = summary.select(*[F.col(c).alias(f"_sum_{c}") for c in summary.columns])
-    on = reduce(lambda a, b: a & b, [d[c].eqNullSafe(summary[f"_sum_{c}"]) for c in [*parts, BUCKET]])
-    j = d.join(summary, on, "left")
+    j = d.join(summary.hint("merge"), BUCKET, "left")
     adds = {}
     if lead_alias:
-        adds[lead_alias] = F.when(F.col("_is_last"), F.col("_sum__next_first")).otherwise(F.col("_lead_in"))
+        adds[lead_alias] = F.when(F.col("_is_last"), F.col("_next_first")).otherwise(F.col("_lead_in"))
     if lag_alias:
-        adds[lag_alias] = F.when(F.col("_is_first"), F.col("_sum__prev_last")).otherwise(F.col("_lag_in"))
+        adds[lag_alias] = F.when(F.col("_is_first"), F.col("_prev_last")).otherwise(F.col("_lag_in"))
     return j.select(*[F.col(c) for c in df.columns], *[v.alias(k) for k, v in adds.items()])
 
 
@@ -84,23 +94,19 @@ def running_totals(df: DataFrame, partition_by, order_by, values: dict[str, tupl
     parts = list(split_names(partition_by))
     order = _order_cols(order_by)
     fns = {"sum": F.sum, "max": F.max, "min": F.min}
-    d = df.withColumn(BUCKET, bucket_of(df, order[0], bucket_seconds))
+    d = _in_buckets(df, parts, order[0], bucket_seconds)
     if frame == "range":
-        w_in = (Window.partitionBy(*parts, BUCKET).orderBy(F.col(range_key))
+        w_in = (Window.partitionBy(BUCKET).orderBy(F.col(range_key))
                 .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     else:
-        w_in = (Window.partitionBy(*parts, BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+        w_in = (Window.partitionBy(BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1))
     d = d.withColumns({f"_in_{k}": fns[fn](c).over(w_in) for k, (fn, c) in values.items()})
-    summary = d.groupBy(*parts, BUCKET).agg(
+    summary = d.groupBy(BUCKET).agg(
         *[fns[fn](c).alias(f"_b_{k}") for k, (fn, c) in values.items()])
-    ws = (Window.partitionBy(*parts).orderBy(F.col(BUCKET).asc_nulls_first())
-          .rowsBetween(Window.unboundedPreceding, -1))
-    summary = summary.select(*[F.col(c).alias(f"_sum_{c}") for c in [*parts, BUCKET]],
-                             *[fns[fn](f"_b_{k}").over(ws).alias(f"_pre_{k}")
-                               for k, (fn, _) in values.items()])
-    on = reduce(lambda a, b: a & b, [d[c].eqNullSafe(summary[f"_sum_{c}"]) for c in [*parts, BUCKET]])
-    j = d.join(summary, on, "left")
+    ws = _across_buckets(parts).rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(BUCKET, *[fns[fn](f"_b_{k}").over(ws).alias(f"_pre_{k}") for k, (fn, _) in values.items()])
+    j = d.join(summary.hint("merge"), BUCKET, "left")
     out = []
     for k, (fn, _) in values.items():
         pre, inb = F.col(f"_pre_{k}"), F.col(f"_in_{k}")

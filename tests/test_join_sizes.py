@@ -1,7 +1,11 @@
 """What joins shuffle, repeat and send to every task."""
 
+from pyspark.sql import functions as F
+
 from factloom.fact import Fact, FactSpec
-from factloom.operators.blend_join import candidate_pairs
+from factloom.operators.blend_join import _same_day, _time_buckets, candidate_pairs
+from factloom.operators.moments import bounded_range
+from factloom.operators.sequences import neighbours
 from factloom.sources.store import join_side
 
 NEAR = ["s.who = t.who", "to_date(s.at) = to_date(t.start)", "s.at >= t.start - interval 120 seconds", "s.at <= t.end + interval 120 seconds"]
@@ -25,7 +29,23 @@ def test_sources_of_a_range_match_are_not_sent_to_every_task(spark):
         assert "BroadcastExchange" not in _plan(candidate_pairs(target, source, NEAR, run_id=1, full=full)[0])
 
 
+def test_sources_of_the_same_day_are_not_repeated(spark):
+    target, source = _sides(spark)
+    bounds = bounded_range(NEAR)
+    assert _time_buckets(target.df.alias("t"), source.df.alias("s"), bounds, _same_day(NEAR, bounds[0]))[1].count() == 150
+    found = candidate_pairs(target, source, NEAR)[0].select("_t_id", "_s_id")
+    expected = target.df.alias("t").join(source.df.alias("s"), F.expr(" and ".join(NEAR))).select("t.id", "s.id")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect())) != []
+
+
 def test_many_rows_are_not_sent_to_every_task(spark):
     few = spark.range(9)
     assert "BroadcastExchange" in _plan(spark.range(99).join(join_side(few, [{"rows": 9}]), "id", "left"))
     assert "BroadcastExchange" not in _plan(spark.range(99).join(join_side(few, [{"rows": 60_000}, {"rows": 60_000}]), "id", "left"))
+
+
+def test_neighbours_shuffle_the_rows_once(spark):
+    """The other three exchanges deal out the summary of the buckets."""
+    plan = _plan(neighbours(_sides(spark)[0].df, "who", "start, id", "start", lead_alias="following"))
+    assert "BroadcastExchange" not in plan
+    assert plan.count("Exchange hashpartitioning") == 4
