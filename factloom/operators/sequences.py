@@ -2,10 +2,10 @@
 
 A plain ``Window.partitionBy(agent)`` puts all rows of an agent in one task; a
 virtual queue holding a tenth of all calls would then be processed by a single
-core. These operators split every partition key further by a time bucket of the
-leading order column, compute within (key, bucket), and stitch bucket borders
-with a small per-(key, bucket) summary whose size is bounded by the time span,
-not by the row count.
+core. These operators split such busy partition keys further by a time bucket of
+the leading order column, compute within (key, bucket), and stitch bucket borders
+with a small per-(key, bucket) summary. All other keys are worked out in one piece,
+and need no summary: with few rows in a bucket it would be about as large as the rows.
 """
 
 from __future__ import annotations
@@ -17,6 +17,10 @@ from pyspark.sql import types as T
 from factloom.fact import split_names
 
 BUCKET = "_seq_bucket"
+# A partition key with more rows than this is cut into time buckets.
+BUSY_ROWS = 100_000
+# So many keys at most are cut. Any further one holds less than that fraction of all rows.
+MOST_BUSY = 1000
 
 
 def bucket_of(df: DataFrame, column: str, seconds: int) -> Column:
@@ -30,13 +34,26 @@ def bucket_of(df: DataFrame, column: str, seconds: int) -> Column:
     return F.floor(c / F.lit(seconds))
 
 
-def _in_buckets(df: DataFrame, parts: list[str], column: str, seconds: int) -> DataFrame:
-    """Add the partition key with its time bucket as one column.
+def busy_keys(df: DataFrame, parts: list[str]) -> list[int]:
+    """Hashes of the partition keys with more than ``BUSY_ROWS`` rows.
+
+    They are estimated in one pass without a shuffle. What is found decides how the work is dealt out, never its result.
+    """
+    top = df.select(F.xxhash64(*parts).alias("_key")).agg(F.expr(f"approx_top_k(_key, {MOST_BUSY})").alias("top")).first()["top"]
+    return [t["item"] for t in top or () if t["count"] > BUSY_ROWS]
+
+
+def _in_buckets(df: DataFrame, parts: list[str], column: str, seconds: int) -> tuple[DataFrame, Column]:
+    """Add the partition key as one column, with its time bucket if it is busy; and tell which rows have one.
 
     As a struct it is equal to itself where parts are NULL, so rows that a window has dealt out
     by it meet their bucket's summary without being shuffled again.
     """
-    return df.withColumn(BUCKET, F.struct(*[F.col(c).alias(f"part{i}") for i, c in enumerate(parts)], bucket_of(df, column, seconds).alias("bucket")))
+    busy = busy_keys(df, parts)
+    # Without busy keys the planner sees that the summary is empty, and leaves it out.
+    cut = F.xxhash64(*parts).isin(busy) if busy else F.lit(False)
+    key = F.struct(*[F.col(c).alias(f"part{i}") for i, c in enumerate(parts)], F.when(cut, bucket_of(df, column, seconds)).alias("bucket"))
+    return df.withColumn(BUCKET, key), cut
 
 
 def _across_buckets(parts: list[str]):
@@ -58,7 +75,7 @@ def neighbours(df: DataFrame, partition_by, order_by, value: str, lead_alias: st
     parts = list(split_names(partition_by))
     order = _order_cols(order_by)
     ordered = [F.col(c).asc_nulls_first() for c in order]
-    d = _in_buckets(df, parts, order[0], bucket_seconds)
+    d, cut = _in_buckets(df, parts, order[0], bucket_seconds)
     w_in = Window.partitionBy(BUCKET).orderBy(*ordered)
     d = d.withColumns({
         "_lead_in": F.lead(value).over(w_in), "_lag_in": F.lag(value).over(w_in),
@@ -66,8 +83,7 @@ def neighbours(df: DataFrame, partition_by, order_by, value: str, lead_alias: st
         "_is_first": F.lag(F.lit(1)).over(w_in).isNull(),
     })
     rank = F.struct(*[F.col(c) for c in order])
-    summary = d.groupBy(BUCKET).agg(F.min_by(value, rank).alias("_first"),
-                                             F.max_by(value, rank).alias("_last"))
+    summary = d.where(cut).groupBy(BUCKET).agg(F.min_by(value, rank).alias("_first"), F.max_by(value, rank).alias("_last"))
     ws = _across_buckets(parts)
     summary = summary.select(BUCKET, F.lead("_first").over(ws).alias("_next_first"),
                              F.lag("_last").over(ws).alias("_prev_last"))
@@ -94,7 +110,7 @@ def running_totals(df: DataFrame, partition_by, order_by, values: dict[str, tupl
     parts = list(split_names(partition_by))
     order = _order_cols(order_by)
     fns = {"sum": F.sum, "max": F.max, "min": F.min}
-    d = _in_buckets(df, parts, order[0], bucket_seconds)
+    d, cut = _in_buckets(df, parts, order[0], bucket_seconds)
     if frame == "range":
         w_in = (Window.partitionBy(BUCKET).orderBy(F.col(range_key))
                 .rangeBetween(Window.unboundedPreceding, Window.currentRow))
@@ -102,7 +118,7 @@ def running_totals(df: DataFrame, partition_by, order_by, values: dict[str, tupl
         w_in = (Window.partitionBy(BUCKET).orderBy(*[F.col(c).asc_nulls_first() for c in order])
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1))
     d = d.withColumns({f"_in_{k}": fns[fn](c).over(w_in) for k, (fn, c) in values.items()})
-    summary = d.groupBy(BUCKET).agg(
+    summary = d.where(cut).groupBy(BUCKET).agg(
         *[fns[fn](c).alias(f"_b_{k}") for k, (fn, c) in values.items()])
     ws = _across_buckets(parts).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(BUCKET, *[fns[fn](f"_b_{k}").over(ws).alias(f"_pre_{k}") for k, (fn, _) in values.items()])

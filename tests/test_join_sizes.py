@@ -1,8 +1,10 @@
 """What joins shuffle, repeat and send to every task."""
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from factloom.fact import Fact, FactSpec
+from factloom.operators import sequences
 from factloom.operators.blend_join import _same_day, _time_buckets, candidate_pairs
 from factloom.operators.moments import bounded_range
 from factloom.operators.sequences import neighbours
@@ -45,7 +47,25 @@ def test_many_rows_are_not_sent_to_every_task(spark):
 
 
 def test_neighbours_shuffle_the_rows_once(spark):
-    """The other three exchanges deal out the summary of the buckets."""
     plan = _plan(neighbours(_sides(spark)[0].df, "who", "start, id", "start", lead_alias="following"))
     assert "BroadcastExchange" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_busy_keys_are_cut_into_time_buckets(spark, monkeypatch):
+    """The other three exchanges deal out the summary of the buckets, which holds the busy key only."""
+    monkeypatch.setattr(sequences, "BUSY_ROWS", 40)
+    rows = spark.range(90).selectExpr("id", "if(id % 3 = 0, null, 'busy') as who", "timestamp_seconds(id * 977) as at", "cast(id % 5 as decimal(5,1)) as worth")
+    assert len(sequences.busy_keys(rows, ["who"])) == 1
+    near = neighbours(rows, "who", "at, id", "id", lead_alias="after", lag_alias="before")
+    plan = _plan(near)
+    assert "BroadcastExchange" not in plan
     assert plan.count("Exchange hashpartitioning") == 4
+    totals = sequences.running_totals(rows, "who", "at, id", {"so_far": ("sum", F.col("worth")), "top": ("max", F.col("id"))})
+    order = Window.partitionBy("who").orderBy("at", "id")
+    assert sorted(near.collect(), key=str) == sorted(rows.select("*", F.lead("id").over(order).alias("after"), F.lag("id").over(order).alias("before")).collect(), key=str)
+    along = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    expected = rows.select("*", F.sum("worth").over(along).alias("so_far"), F.max("id").over(along).alias("top"))
+    assert sorted(totals.collect(), key=str) == sorted(expected.collect(), key=str)
+    monkeypatch.setattr(sequences, "BUSY_ROWS", 1000)
+    assert sequences.running_totals(rows, "who", "at, id", {"so_far": ("sum", F.col("worth"))}).schema["so_far"] == totals.schema["so_far"]
