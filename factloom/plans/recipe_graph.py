@@ -2,7 +2,7 @@
 
 A fact is made before anything reads it, and all blends onto it are done before another fact is made
 or blended from it. The order follows from what the recipes read and write, whatever their files are
-called or how they are listed.
+called or how they are listed. A directory can also be run in file-name order.
 """
 
 from __future__ import annotations
@@ -10,13 +10,14 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Callable, Iterable
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factloom.fact import Fact
 from factloom.operators.blend_window import blend_window
-from factloom.plans.recipes import RecipeError, RunContext, blend_rows, fact_id_of, run_recipe, validate
+from factloom.plans.recipes import RecipeError, RunContext, blend_rows, fact_id_of, fact_report, load_directory, run_recipe, validate
 from factloom.sources.store import evolve_to
 
 BLENDS = ("blend_join", "blend_window")
@@ -74,6 +75,13 @@ def _in_turn(blends: list[dict]) -> list[list[dict]]:
     return groups
 
 
+def independent(blends: list[dict]) -> bool:
+    """Whether no blend reads or writes a column that another one writes."""
+    written = [blended_columns(r) for r in blends]
+    read = [set(re.findall(r"\w+", " ".join(_target_texts(r)))) for r in blends]
+    return not any(written[i] & (read[j] | written[j]) for i in range(len(blends)) for j in range(len(blends)) if i != j)
+
+
 def _target_texts(recipe: dict) -> list[str]:
     """What a blend reads of the fact that it blends onto."""
     ing = recipe["ingredients"]
@@ -121,3 +129,20 @@ def run_by_dependency(recipes: Iterable[dict], ctx: RunContext) -> RunContext:
         for blends in groups:
             blend_together(blends, ctx)
     return ctx
+
+
+def run_directory(spark: SparkSession, directory: str, ctx: RunContext) -> DataFrame:
+    """Run all recipes of ``directory`` in file-name order; report each fact written.
+
+    Blends onto one fact that follow each other and don't read each other's columns are written together.
+    Returns ``(fact_id, record_count, max_run_id)`` per fact, computed from the
+    stored facts (one small aggregate per fact).
+    """
+    for (kind, _), group in groupby([r for _, r in load_directory(directory)], lambda r: (r["recipe_type"] in BLENDS, fact_id_of(r))):
+        recipes = list(group)
+        if kind and independent(recipes):
+            blend_together(recipes, ctx)
+        else:
+            for recipe in recipes:
+                run_recipe(recipe, ctx)
+    return fact_report(ctx.store, list(dict.fromkeys(ctx.written)))

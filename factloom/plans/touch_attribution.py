@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from factloom.plans.contact_centre import new_store
-from factloom.plans.recipes import RunContext, packaged, run_directory
+from factloom.plans.recipe_graph import run_directory
+from factloom.plans.recipes import RunContext, packaged
 from factloom.sources.raw import RawTables
 
 RECIPES = "touch_attribution"

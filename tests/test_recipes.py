@@ -11,8 +11,8 @@ import tempfile
 import pytest
 
 from factloom.plans import contact_centre as cc
-from factloom.plans.recipe_graph import order_recipes
-from factloom.plans.recipes import RecipeError, RunContext, fact_id_of, load_directory, load_packaged, packaged, run_directory, validate
+from factloom.plans.recipe_graph import independent, order_recipes, run_directory
+from factloom.plans.recipes import RecipeError, RunContext, fact_id_of, load_directory, load_packaged, packaged, validate
 from factloom.session import fresh_folder
 from factloom.sources.raw import RawTables
 from factloom.sources.store import FactStore
@@ -81,3 +81,21 @@ def test_circular_recipes_and_missing_facts_are_refused():
 
 def test_whole_run_from_unordered_recipes(spark, small_dir):
     assert_same(cc.agent_outcomes_flow(spark, small_dir), oracle(small_dir), cc.AGENT_OUTCOMES_SQL)
+
+
+def test_blends_of_a_directory_are_written_together(spark, small_dir, monkeypatch):
+    """The calls are written when they are collected, and once more with all three blends."""
+    written = []
+    write = FactStore._write_days
+    monkeypatch.setattr(FactStore, "_write_days", lambda self, spec, df: (written.append(spec.id), write(self, spec, df))[1])
+    run_directory(spark, packaged(cc.RECIPES), RunContext(FactStore(spark, fresh_folder(spark, "facts")), RawTables(spark, small_dir), 1))
+    assert written == ["calls", "dispositions", "outcomes", "crm", "calls", "agent_calls"]
+
+
+def test_blends_that_read_each_other_are_not_independent():
+    window, join = load_packaged(cc.RECIPES, cc.NEIGHBOURS), load_packaged(cc.RECIPES, cc.BLEND_OUTCOMES)
+    assert independent([window, join])
+    reader = copy.deepcopy(window)
+    reader["ingredients"]["window_expression_list"] = [{"expression": "max(sum_outcome_amount) over (partition by agent_id)", "alias": "top_amount"}]
+    assert not independent([join, reader])
+    assert not independent([join, join])
